@@ -41,3 +41,33 @@ CASES = [
 def test_job_matches_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+from pitlane.plans import analytics
+
+CASES_ANALYTICS = [
+    (n, getattr(analytics, n), getattr(analytics, n.upper() + "_SQL"))
+    for n in [
+        "driver_session_aggregates",
+        "time_in_gear",
+        "brake_share",
+        "full_throttle_share",
+        "drs_usage",
+        "resample_one_second",
+        "acceleration_from_speed",
+        "rolling_speed_mean",
+        "telemetry_gaps",
+        "sample_rate_per_driver",
+        "season_driver_summary",
+        "rank_drivers_by_top_speed",
+        "top_speeds_per_race",
+        "approx_distinct_cars",
+        "approx_chunk_heavy_hitters",
+    ]
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_ANALYTICS, ids=[c[0] for c in CASES_ANALYTICS])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_analytics_match_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
