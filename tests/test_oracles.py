@@ -71,3 +71,48 @@ CASES_ANALYTICS = [
 def test_analytics_match_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from pitlane.plans import fetch_log
+
+CASES_LOG = [
+    (n, getattr(fetch_log, n), getattr(fetch_log, n.upper() + "_SQL"))
+    for n in ["fetch_with_backoff", "backoff_compliance", "failed_chunk_tasks", "fetch_status_summary", "rate_limit_pressure"]
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_LOG, ids=[c[0] for c in CASES_LOG])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_fetch_log_jobs_match_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from pitlane.plans import profiling, store_checks
+
+CASES_STORE = [
+    (n, getattr(mod, n), getattr(mod, n.upper() + "_SQL"))
+    for mod, names in [
+        (
+            store_checks,
+            [
+                "store_manifest",
+                "stray_store_files",
+                "empty_chunk_report",
+                "corrupt_record_report",
+                "infer_schema",
+                "schema_drift_by_driver",
+                "unknown_fields_report",
+            ],
+        ),
+        (profiling, ["record_count", "describe_columns", "preview_rows"]),
+    ]
+    for n in names
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES_STORE, ids=[c[0] for c in CASES_STORE])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_store_and_profile_jobs_match_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
