@@ -141,6 +141,13 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return good.select(*cols).distinct()
 
 
+def write_clean_samples(samples: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write the clean table (partitioned by meeting_key) and the quarantine of bad rows with their reason."""
+    quarantine_bad_samples(samples).write.mode("overwrite").parquet(quarantine_path)
+    clean = clean_samples(samples)
+    clean.repartition("meeting_key").write.mode("overwrite").partitionBy("meeting_key").parquet(clean_path)
+
+
 def samples_outside_session(samples: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session and car: samples before the session start and at or after its end."""
     b = broadcast_if_small(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import samples as sm
 from pitlane.plans.sql_fragments import BASE_ROWS_CTE, BOUNDS_CTE, utc
+from pitlane.session import fresh_folder
 from pitlane.sources.tables import CHANNELS, SAMPLE_COLUMNS, Tables
 
 _COLS = ", ".join(SAMPLE_COLUMNS)
@@ -95,8 +96,11 @@ SELECT * FROM (SELECT {_COLS}, {_RULES_SQL} AS reason FROM car_samples) WHERE re
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid samples with typed instants (the table form; see the clean job for the stored form)."""
-    return sm.clean_samples(Tables(spark, data_dir).car_samples)
+    """Write distinct valid samples (typed, by meeting) and the quarantine of bad ones; read the clean table back."""
+    root = fresh_folder(spark, "clean_samples")
+    sm.write_clean_samples(Tables(spark, data_dir).car_samples, f"{root}/clean", f"{root}/quarantine")
+    cols = ["session_key", "driver_number", "instant", *CHANNELS, "meeting_key"]
+    return spark.read.parquet(f"{root}/clean").select(*cols)
 
 
 CLEAN_SAMPLES_SQL = f"""
