@@ -17,6 +17,7 @@ CASES = [
     ("validate_catalog", catalog.validate_catalog, catalog.VALIDATE_CATALOG_SQL),
     ("duplicate_acronyms", catalog.duplicate_acronyms, catalog.DUPLICATE_ACRONYMS_SQL),
     ("chunk_grid", chunks.chunk_grid, chunks.CHUNK_GRID_SQL),
+    ("iso_timestamps", chunks.iso_timestamps, chunks.ISO_TIMESTAMPS_SQL),
     ("plan_fetch_tasks", chunks.plan_fetch_tasks, chunks.PLAN_FETCH_TASKS_SQL),
     ("assign_chunks", chunks.assign_chunks, chunks.ASSIGN_CHUNKS_SQL),
     ("scan_chunk_samples", chunks.scan_chunk_samples, chunks.SCAN_CHUNK_SAMPLES_SQL),
