@@ -46,14 +46,35 @@ def with_neighbors(
     The previous (next) row is the one of the same ``keys`` just before
     (after) in ``order_col`` order; ``order_col`` must be non-null and
     unique within ``keys``. Null when there is no such row.
+
+    One window pass over (keys, bucket) finds neighbours inside buckets and
+    marks each bucket's first and last rows. Those border rows (two per
+    bucket) form the edge table; a window over it, partitioned by keys
+    only, links each bucket to the previous and next non-empty bucket, so
+    gaps of any length are handled. The edge table is joined back on
+    (keys, bucket), the partitioning the rows already have.
     """
     keys = list(keys)
     carried = [order_col, *[c for c in cols if c != order_col]]
     b = "_pl_bucket"
     x = df.withColumn(b, _bucket(order_col, bucket_seconds))
     w = Window.partitionBy(*keys, b).orderBy(order_col)
-    edges = x.groupBy(*keys, b).agg(
-        F.min(F.struct(*carried)).alias("_pl_first"), F.max(F.struct(*carried)).alias("_pl_last")
+    x = x.withColumn("_pl_is_first", F.lag(order_col).over(w).isNull()).withColumn(
+        "_pl_is_last", F.lead(order_col).over(w).isNull()
+    )
+    for c in carried:
+        if prev:
+            x = x.withColumn(f"_pl_lag_{c}", F.lag(c).over(w))
+        if next_:
+            x = x.withColumn(f"_pl_lead_{c}", F.lead(c).over(w))
+    row = F.struct(*carried)
+    edges = (
+        x.where(F.col("_pl_is_first") | F.col("_pl_is_last"))
+        .groupBy(*keys, b)
+        .agg(
+            F.max(F.when(F.col("_pl_is_first"), row)).alias("_pl_first"),
+            F.max(F.when(F.col("_pl_is_last"), row)).alias("_pl_last"),
+        )
     )
     wb = Window.partitionBy(*keys).orderBy(b)
     edges = edges.select(
@@ -62,14 +83,6 @@ def with_neighbors(
         F.lag("_pl_last").over(wb).alias("_pl_prev_last"),
         F.lead("_pl_first").over(wb).alias("_pl_next_first"),
     )
-    if prev:
-        x = x.withColumn("_pl_is_first", F.lag(order_col).over(w).isNull())
-        for c in carried:
-            x = x.withColumn(f"_pl_lag_{c}", F.lag(c).over(w))
-    if next_:
-        x = x.withColumn("_pl_is_last", F.lead(order_col).over(w).isNull())
-        for c in carried:
-            x = x.withColumn(f"_pl_lead_{c}", F.lead(c).over(w))
     x = x.join(edges, [*keys, b], "left")
     out = []
     if prev:
