@@ -28,6 +28,21 @@ def parse_instant(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+# An instant before every session: text that does not parse maps here in range filters.
+FLOOR_INSTANT = "0001-01-01 00:00:00"
+
+
+def parse_instant_for_ranges(c: Column | str) -> Column:
+    """Like :func:`parse_instant`, but text that does not parse gives :data:`FLOOR_INSTANT`.
+
+    For rows that are about to be kept or dropped by a time range: the floor
+    lies before every range, so such rows drop out, and because the column
+    is never null Spark adds no separate not-null filter that would parse
+    the text a second time.
+    """
+    return F.coalesce(parse_instant(c), F.to_timestamp(F.lit(FLOOR_INSTANT)))
+
+
 def parse_instant_strict(c: Column | str, what: str = "time") -> Column:
     """Like :func:`parse_instant`, but text that does not parse raises an error.
 

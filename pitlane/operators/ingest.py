@@ -53,7 +53,7 @@ class TableSampleSource:
         self.minutes = minutes
 
     def fetch(self, tasks: DataFrame) -> DataFrame:
-        x = with_instant(self.samples.select("session_key", "driver_number", "date", *CHANNELS))
+        x = with_instant(self.samples.select("session_key", "driver_number", "date", *CHANNELS), for_ranges=True)
         a = assign_to_chunks(x, tasks, self.minutes)
         return a.select("session_key", "driver_number", "chunk_number", F.col("instant").alias("date"), *CHANNELS)
 

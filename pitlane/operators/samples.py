@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.timestamps import parse_instant
+from pitlane.functions.timestamps import parse_instant, parse_instant_for_ranges
 from pitlane.operators.chunks import session_bounds
 from pitlane.operators.sizing import broadcast_if_small
 from pitlane.sources.tables import CHANNELS
@@ -27,9 +27,14 @@ DRS_OPEN_VALUES = (10, 12, 14)
 BRAKE_ON = 100
 
 
-def with_instant(samples: DataFrame, text_col: str = "date", out: str = "instant") -> DataFrame:
-    """Add the sample instant parsed from its ISO-8601 text (null when it does not parse)."""
-    return samples.withColumn(out, parse_instant(text_col))
+def with_instant(samples: DataFrame, text_col: str = "date", out: str = "instant", for_ranges: bool = False) -> DataFrame:
+    """Add the sample instant parsed from its ISO-8601 text.
+
+    Text that does not parse gives null, or with ``for_ranges`` an instant
+    before every session (for rows about to be filtered by a time range).
+    """
+    parse = parse_instant_for_ranges if for_ranges else parse_instant
+    return samples.withColumn(out, parse(text_col))
 
 
 def filter_driver_samples(samples: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def in_session(samples: DataFrame, sessions: DataFrame, keep_bounds: bool = Fals
 
 def filter_time_range(samples: DataFrame, sessions: DataFrame) -> DataFrame:
     """car_samples rows inside their session's bounds, with the parsed ``instant`` added."""
-    return in_session(with_instant(samples), sessions)
+    return in_session(with_instant(samples, for_ranges=True), sessions)
 
 
 def scan_session_samples(samples: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def base_rows(samples: DataFrame, sessions: DataFrame, keep_bounds: bool = False
     part of the de-duplication key), so copies outside sessions are never
     shuffled. With ``keep_bounds`` the session ``start`` and ``end`` stay on.
     """
-    inside = in_session(with_instant(samples), sessions, keep_bounds=True)
+    inside = in_session(with_instant(samples, for_ranges=True), sessions, keep_bounds=True)
     extra = ("start", "end") if keep_bounds else ()
     return dedupe_samples(inside, extra_keys=extra)
 

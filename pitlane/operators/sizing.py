@@ -2,9 +2,13 @@
 
 Catalog-derived frames (session bounds, race rosters, fetch tasks) are small
 next to the samples, so joining them by broadcast avoids shuffling the
-samples. Their size is checked before the hint is given: a frame over the
-row bound is joined by an ordinary shuffle join instead, with adaptive
-query execution free to pick the strategy and split skewed partitions.
+samples. Their size is checked before the hint is given: the frame is
+fetched with a row bound, and only when it fits is it rebuilt as a local
+relation (its exact size then known to the planner) and broadcast; a frame
+over the bound stays distributed and is joined by an ordinary shuffle join,
+with adaptive query execution free to pick the strategy and split skewed
+partitions. Fetching the small side once also means the catalog plan runs
+once, not once for the check and again for the join.
 """
 
 from __future__ import annotations
@@ -13,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Catalog frames are a few columns of numbers and short strings, so this many
-# rows stays far below the memory of one executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# rows stays far below the memory of the Spark driver and of one executor.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``df`` as a broadcast local relation when it has at most ``max_rows`` rows, else ``df`` itself."""
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(table, schema=df.schema))

@@ -26,7 +26,7 @@ def speed_profile(samples: DataFrame, meetings: DataFrame, sessions: DataFrame,
     """Per resolved race and roster car: count, mean, stddev (n-1), min and max of one channel."""
     races = cat.resolved_races(meetings, sessions).select("meeting_slug", "session_key", "race_start", "race_end")
     cars = broadcast_if_small(races.join(cat.roster(drivers), "session_key"))
-    x = with_instant(samples.select("session_key", "driver_number", "date", channel))
+    x = with_instant(samples.select("session_key", "driver_number", "date", channel), for_ranges=True)
     inside = x.join(cars, ["session_key", "driver_number"]).where(
         (F.col("instant") >= F.col("race_start")) & (F.col("instant") < F.col("race_end"))
     )

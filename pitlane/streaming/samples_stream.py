@@ -57,7 +57,7 @@ def _chunked(stream: DataFrame, sessions: DataFrame, minutes: int) -> DataFrame:
         .where(F.col("end").isNotNull() & (F.col("end") > F.col("start")))
         .select("session_key", "start", "end")
     )
-    x = with_instant(stream).join(b, "session_key")
+    x = with_instant(stream, for_ranges=True).join(b, "session_key")
     x = x.where((F.col("instant") >= F.col("start")) & (F.col("instant") < F.col("end")))
     k = F.floor((to_micros("instant") - to_micros("start")) / F.lit(width_micros(minutes))).cast("bigint")
     return x.withColumn("chunk_number", k)
