@@ -197,3 +197,48 @@ def top_samples(base: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("position") <= n).select(
         "session_key", F.col("position").cast("bigint").alias("position"), "driver_number", "instant", "speed"
     )
+
+
+def gear_shifts(base: DataFrame) -> DataFrame:
+    """Upshifts and downshifts per session and car, between consecutive samples with known gears."""
+    n = with_neighbors(base, CAR, "instant", ["gear"], next_=False)
+    up = F.col("gear") > F.col("prev_gear")
+    down = F.col("gear") < F.col("prev_gear")
+    return n.groupBy(*CAR).agg(
+        F.count(F.when(up, True)).alias("n_upshifts"), F.count(F.when(down, True)).alias("n_downshifts")
+    )
+
+
+def braking_zones(base: DataFrame) -> DataFrame:
+    """Maximal runs of braking samples per car: start, end, seconds, entry and exit speed.
+
+    A run starts at a braking row whose previous row is not braking and ends
+    at the next row that is not braking (or at its own last row when the
+    car sends nothing after it); a null brake value ends a run. Only the
+    run borders (start and end rows, a small share of the samples) are
+    paired, by their order within each car.
+    """
+    n = with_neighbors(base, CAR, "instant", ["brake", "speed"])
+    on = F.coalesce(F.col("brake") == BRAKE_ON, F.lit(False))
+    prev_on = F.coalesce(F.col("prev_brake") == BRAKE_ON, F.lit(False))
+    next_on = F.coalesce(F.col("next_brake") == BRAKE_ON, F.lit(False))
+    borders = n.where(on & (~prev_on | ~next_on))
+    w = Window.partitionBy(*CAR).orderBy("instant")
+    starts = borders.where(~prev_on).select(
+        *CAR, F.row_number().over(w).alias("k"), F.col("instant").alias("zone_start"), F.col("speed").alias("entry_speed")
+    )
+    ends = borders.where(~next_on).select(
+        *CAR,
+        F.row_number().over(w).alias("k"),
+        F.coalesce(F.col("next_instant"), F.col("instant")).alias("zone_end"),
+        F.when(F.col("next_instant").isNotNull(), F.col("next_speed")).otherwise(F.col("speed")).alias("exit_speed"),
+    )
+    z = starts.join(ends, [*CAR, "k"])
+    return z.select(
+        *CAR,
+        "zone_start",
+        "zone_end",
+        seconds_between("zone_start", "zone_end").alias("seconds"),
+        "entry_speed",
+        "exit_speed",
+    )

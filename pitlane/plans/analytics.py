@@ -270,3 +270,50 @@ APPROX_CHUNK_HEAVY_HITTERS_SQL = """
 WITH c AS (SELECT session_key, driver_number, count(*) AS n FROM car_samples GROUP BY 1, 2)
 SELECT session_key, driver_number, n AS est_count FROM c WHERE n >= 0.02 * (SELECT sum(n) FROM c)
 """
+
+
+def gear_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upshifts and downshifts of each car per session."""
+    return an.gear_shifts(_base(spark, data_dir))
+
+
+GEAR_SHIFTS_SQL = f"""{_BASE},
+n AS (
+  SELECT session_key, driver_number, gear,
+         lag(gear) OVER (PARTITION BY session_key, driver_number ORDER BY instant) AS prev_gear
+  FROM base
+)
+SELECT session_key, driver_number, count(CASE WHEN gear > prev_gear THEN 1 END) AS n_upshifts,
+       count(CASE WHEN gear < prev_gear THEN 1 END) AS n_downshifts
+FROM n GROUP BY session_key, driver_number
+"""
+
+
+def braking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every braking zone of every car: start, end, duration, entry and exit speed."""
+    return an.braking_zones(_base(spark, data_dir))
+
+
+BRAKING_ZONES_SQL = f"""{_BASE},
+n AS (
+  SELECT session_key, driver_number, instant, speed, coalesce(brake = 100, false) AS is_on,
+         coalesce(lag(brake) OVER w = 100, false) AS prev_on,
+         coalesce(lead(brake) OVER w = 100, false) AS next_on,
+         lead(instant) OVER w AS next_instant, lead(speed) OVER w AS next_speed
+  FROM base WINDOW w AS (PARTITION BY session_key, driver_number ORDER BY instant)
+),
+s AS (
+  SELECT session_key, driver_number, instant AS zone_start, speed AS entry_speed,
+         row_number() OVER (PARTITION BY session_key, driver_number ORDER BY instant) AS k
+  FROM n WHERE is_on AND NOT prev_on
+),
+e AS (
+  SELECT session_key, driver_number, coalesce(next_instant, instant) AS zone_end,
+         CASE WHEN next_instant IS NOT NULL THEN next_speed ELSE speed END AS exit_speed,
+         row_number() OVER (PARTITION BY session_key, driver_number ORDER BY instant) AS k
+  FROM n WHERE is_on AND NOT next_on
+)
+SELECT s.session_key, s.driver_number, s.zone_start, e.zone_end,
+       (epoch_us(e.zone_end) - epoch_us(s.zone_start)) / 1e6 AS seconds, s.entry_speed, e.exit_speed
+FROM s JOIN e ON e.session_key = s.session_key AND e.driver_number = s.driver_number AND e.k = s.k
+"""

@@ -1,4 +1,4 @@
-"""Common table expressions shared by the reference SQL of the jobs (DuckDB dialect).
+"""Common table expressions shared by the SQL statements of the jobs' results (DuckDB dialect).
 
 Instants: text with offset cast to TIMESTAMPTZ, then read as a UTC wall
 clock, so results compare with Spark timestamps in a UTC session.

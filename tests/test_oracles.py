@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL on DuckDB."""
+"""Every job with a SQL statement of its result gives the same rows as that SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -63,6 +63,8 @@ CASES_ANALYTICS = [
         "top_speeds_per_race",
         "approx_distinct_cars",
         "approx_chunk_heavy_hitters",
+        "gear_shifts",
+        "braking_zones",
     ]
 ]
 
