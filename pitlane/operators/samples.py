@@ -147,10 +147,22 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
 
 def write_clean_samples(samples: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean table (partitioned by meeting_key) and the quarantine of bad rows with their reason."""
+    """Write the clean table (partitioned by meeting_key) and the quarantine of bad rows with their reason.
+
+    The clean rows are range-partitioned on (meeting, session, car, instant)
+    before the write: Spark samples the keys and cuts equal-sized ranges, so
+    a meeting holding a large share of the rows is split over many tasks
+    and files, each sorted by car and time.
+    """
     quarantine_bad_samples(samples).write.mode("overwrite").parquet(quarantine_path)
     clean = clean_samples(samples)
-    clean.repartition("meeting_key").write.mode("overwrite").partitionBy("meeting_key").parquet(clean_path)
+    (
+        clean.repartitionByRange("meeting_key", "session_key", "driver_number", "instant")
+        .sortWithinPartitions("meeting_key", "session_key", "driver_number", "instant")
+        .write.mode("overwrite")
+        .partitionBy("meeting_key")
+        .parquet(clean_path)
+    )
 
 
 def samples_outside_session(samples: DataFrame, sessions: DataFrame) -> DataFrame:

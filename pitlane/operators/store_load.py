@@ -51,7 +51,8 @@ def load_store(spark: SparkSession, root: str, table_path: str, quarantine_path:
     """Write the typed table (partitioned by year and meeting_slug) and the quarantine; return the table."""
     good, bad = typed_store_rows(chunk_file_lines(spark, root))
     bad.write.mode("overwrite").parquet(quarantine_path)
-    good.repartition("year", "meeting_slug", "name_acronym").write.mode("overwrite").partitionBy(
+    # One task per car folder and chunk: a busy car is spread over its chunks.
+    good.repartition("year", "meeting_slug", "name_acronym", "chunk_number").write.mode("overwrite").partitionBy(
         "year", "meeting_slug"
     ).parquet(table_path)
     return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
