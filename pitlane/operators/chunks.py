@@ -64,15 +64,17 @@ def race_tasks(
     drivers: DataFrame,
     requests: DataFrame | None = None,
     minutes: int = CHUNK_MINUTES,
+    races: DataFrame | None = None,
 ) -> DataFrame:
     """Every (resolved race, roster car, chunk) fetch task with its store path.
 
     Columns: year, meeting_key, meeting_slug, session_key, driver_number,
     name_acronym, chunk_number, chunk_start, chunk_end, race_start, path.
+    ``races`` (from :func:`resolved_races`) saves resolving the requests again.
     """
-    races = resolved_races(meetings, sessions, requests).select(
-        "year", "meeting_key", "meeting_slug", "session_key", "race_start", "race_end"
-    )
+    if races is None:
+        races = resolved_races(meetings, sessions, requests)
+    races = races.select("year", "meeting_key", "meeting_slug", "session_key", "race_start", "race_end")
     grid = chunk_grid_of(races, minutes, start="race_start", end="race_end")
     tasks = grid.join(roster(drivers), "session_key")
     return tasks.select(

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import catalog as cat
 from pitlane.operators.chunks import CHUNK_MINUTES, assign_to_chunks, race_tasks
 from pitlane.operators.samples import with_instant
-from pitlane.operators.sizing import broadcast_if_small
+from pitlane.operators.sizing import broadcast_if_small, local_if_small
 from pitlane.sources.chunk_store import TASK_KEYS, ChunkStore
 from pitlane.sources.tables import CHANNELS
 
@@ -102,11 +102,13 @@ def run_ingest(
 
     ``max_batches`` stops the run early (the remaining tasks stay pending).
     """
-    races = cat.resolved_races(meetings, sessions, requests)
+    # The catalog side (races, their tasks) is computed once and kept as a
+    # local relation when its size allows; every later step reuses it.
+    races, _ = local_if_small(cat.resolved_races(meetings, sessions, requests))
     store.write_catalog(catalog_rows(races, drivers))
-    tasks = race_tasks(meetings, sessions, drivers, requests, minutes)
+    tasks = race_tasks(meetings, sessions, drivers, requests, minutes, races=races)
     done = store.manifest().select(*TASK_KEYS)
-    pending = tasks.join(done, TASK_KEYS, "left_anti")
+    pending, _ = local_if_small(tasks.join(done, TASK_KEYS, "left_anti"))
     n_pending = pending.count()
     batches = []
     if n_pending == 0:

@@ -21,9 +21,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` as a broadcast local relation when it has at most ``max_rows`` rows, else ``df`` itself."""
+def local_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """(``df`` rebuilt as a local relation, True) when it has at most ``max_rows`` rows, else (``df``, False).
+
+    A local relation is computed once: later plans that use it do not run
+    the plan that produced it again.
+    """
     table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(table, schema=df.schema))
+        return df, False
+    return df.sparkSession.createDataFrame(table, schema=df.schema), True
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` as a broadcast local relation when it has at most ``max_rows`` rows, else ``df`` itself."""
+    local, small = local_if_small(df, max_rows)
+    return F.broadcast(local) if small else df
