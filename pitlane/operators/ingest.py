@@ -107,6 +107,7 @@ def run_ingest(
     races, _ = local_if_small(cat.resolved_races(meetings, sessions, requests))
     store.write_catalog(catalog_rows(races, drivers))
     tasks = race_tasks(meetings, sessions, drivers, requests, minutes, races=races)
+    check_same_grid(store, tasks)
     done = store.manifest().select(*TASK_KEYS)
     pending, _ = local_if_small(tasks.join(done, TASK_KEYS, "left_anti"))
     n_pending = pending.count()
@@ -124,6 +125,17 @@ def run_ingest(
     return batches
 
 
+def check_same_grid(store: ChunkStore, tasks: DataFrame) -> None:
+    """Refuse to continue a download whose stored chunks were cut with other bounds (another width)."""
+    man = store.manifest().select(*TASK_KEYS, F.col("chunk_start").alias("m_start"), F.col("chunk_end").alias("m_end"))
+    clash = tasks.join(man, TASK_KEYS).where((F.col("chunk_start") != F.col("m_start")) | (F.col("chunk_end") != F.col("m_end")))
+    row = clash.select("session_key").first()
+    if row is not None:
+        raise ValueError(
+            f"session {row['session_key']} was stored with other chunk bounds; use the width it was started with"
+        )
+
+
 def _fetch_batch(store: ChunkStore, part: DataFrame, source, minutes: int) -> dict:
     run_id = new_run_id()
     attrs = broadcast_if_small(part.select(*TASK_KEYS, "year", "meeting_slug", "name_acronym"))

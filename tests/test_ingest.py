@@ -130,3 +130,12 @@ def test_selected_partition_is_pruned(spark, sf_small, scratch_dir):
     part = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert part and "ketvalvalland_grand_prix" in part[0] and "KET" in part[0]
     assert df.count() > 0
+
+
+def test_a_new_chunk_width_is_refused_for_a_started_session(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store = ChunkStore(spark, scratch_dir)
+    src = TableSampleSource(t.car_samples)
+    run_ingest(store, t.meetings, t.sessions, t.drivers, _requests(t), src, minutes=10)
+    with pytest.raises(ValueError, match="other chunk bounds"):
+        run_ingest(store, t.meetings, t.sessions, t.drivers, _requests(t), TableSampleSource(t.car_samples, 5), minutes=5)
