@@ -312,3 +312,57 @@ def read_catalog(spark: SparkSession, base_url: str, endpoint: str, **filters) -
     for k, v in filters.items():
         r = r.option(k, "|".join(str(x) for x in v) if isinstance(v, (list, tuple)) else str(v))
     return r.load()
+
+
+SESSION_STAGED_SCHEMA = "session_key bigint, driver_number bigint, status int, body string"
+
+
+def stage_session_samples(
+    spark: SparkSession,
+    base_url: str,
+    roster: DataFrame,
+    parallelism: int = 4,
+    transport: Transport | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Fetch all samples of each (session_key, driver_number) of ``roster`` in one request each, and stage the bodies.
+
+    Whole-session requests have no retry rules: any error status, 404
+    included, fails the job (nothing is staged for a failed job).
+    """
+    folder = folder or fresh_folder(spark, "staged_sessions")
+
+    def fetch_partition(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        get = transport or http_get
+        for batch in batches:
+            out = {"session_key": [], "driver_number": [], "status": [], "body": []}
+            for t in batch.to_pylist():
+                params = {"session_key": t["session_key"], "driver_number": t["driver_number"]}
+                url = car_data_url(base_url, t["session_key"], t["driver_number"])
+                status, body = get(url, params)
+                if status >= 400:
+                    raise RuntimeError(f"{url} {params}: HTTP {status}")
+                out["session_key"].append(t["session_key"])
+                out["driver_number"].append(t["driver_number"])
+                out["status"].append(status)
+                out["body"].append(body)
+            yield pa.RecordBatch.from_pydict(
+                out,
+                schema=pa.schema(
+                    [("session_key", pa.int64()), ("driver_number", pa.int64()), ("status", pa.int32()), ("body", pa.string())]
+                ),
+            )
+
+    pairs = roster.select("session_key", "driver_number").distinct()
+    pairs.repartition(max(1, int(parallelism))).mapInArrow(fetch_partition, SESSION_STAGED_SCHEMA).write.mode(
+        "overwrite"
+    ).parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def session_records(staged: DataFrame) -> DataFrame:
+    """Staged whole-session bodies -> one row per record (session_key, driver_number, date text, channels)."""
+    recs = staged.select("session_key", "driver_number", F.explode(F.from_json("body", RESPONSE_SCHEMA)).alias("r"))
+    return recs.select("session_key", "driver_number", F.col("r.date").alias("date"), *[F.col(f"r.{c}").alias(c) for c in CHANNELS])
