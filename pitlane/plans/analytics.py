@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitlane.operators import analytics as an
 from pitlane.operators import approx as ap
 from pitlane.operators import catalog as cat
 from pitlane.operators.samples import base_rows, filter_driver_samples
 from pitlane.operators.sizing import broadcast_if_small
-from pitlane.plans.sql_fragments import BASE_ROWS_CTE, BOUNDS_CTE, RESOLVED_RACES_CTE
+from pitlane.plans.sql_fragments import BASE_ROWS_CTE, RESOLVED_RACES_CTE
 from pitlane.sources.tables import Tables
 
 
