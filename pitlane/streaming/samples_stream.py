@@ -20,7 +20,7 @@ distinct instant for the chunk counts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,18 +125,22 @@ def start_driver_profile(
 
 
 def read_driver_profile(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current profile per session and car: the row of the latest batch that updated it."""
+    """Current profile per session and car: the values of the latest batch that updated it.
+
+    A grouped ``max_by`` on the batch id, so a key updated by many batches
+    is reduced map-side instead of gathered in one window partition.
+    """
     u = spark.read.parquet(out_path)
-    w = Window.partitionBy("session_key", "driver_number").orderBy(F.col("batch_id").desc())
-    latest = u.withColumn("rk", F.row_number().over(w)).where(F.col("rk") == 1)
+    vals = F.struct("n_samples", "speed_count", "speed_sum", "speed_min", "speed_max")
+    latest = u.groupBy("session_key", "driver_number").agg(F.max_by(vals, "batch_id").alias("v"))
     return latest.select(
         "session_key",
         "driver_number",
-        "n_samples",
-        "speed_count",
-        (F.col("speed_sum") / F.col("speed_count")).alias("speed_mean"),
-        "speed_min",
-        "speed_max",
+        F.col("v.n_samples").alias("n_samples"),
+        F.col("v.speed_count").alias("speed_count"),
+        F.try_divide(F.col("v.speed_sum").cast("double"), F.col("v.speed_count")).alias("speed_mean"),
+        F.col("v.speed_min").alias("speed_min"),
+        F.col("v.speed_max").alias("speed_max"),
     )
 
 
