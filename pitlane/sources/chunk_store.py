@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.operators.sizing import broadcast_if_small
 from pitlane.sources.tables import CHANNELS
 
 PARTITION_COLUMNS = ("year", "meeting_slug", "name_acronym")
@@ -97,11 +98,12 @@ class ChunkStore:
     def samples(self) -> DataFrame:
         """Visible samples: rows of runs recorded in the manifest.
 
-        The run list is tiny (one row per run), so the semi-join is a
-        broadcast and filters on the partition columns still prune the scan.
+        The run list has one row per download batch, so after its size
+        check the semi-join is a broadcast, and filters on the partition
+        columns still prune the scan.
         """
-        runs = self.manifest().select("run_id").distinct()
-        return self.raw_samples().join(F.broadcast(runs), "run_id", "left_semi")
+        runs = broadcast_if_small(self.manifest().select("run_id").distinct())
+        return self.raw_samples().join(runs, "run_id", "left_semi")
 
     def catalog(self) -> DataFrame:
         df = _exists(self.spark, lambda: self.spark.read.schema(CATALOG_SCHEMA).json(self.catalog_path))
