@@ -39,6 +39,14 @@ TYPED_COLUMNS = (
 )
 
 
+# Partition columns are read with their own types, not re-inferred from folder names.
+TYPED_SCHEMA = (
+    "year bigint, meeting_slug string, name_acronym string, session_key bigint, driver_number bigint, "
+    "chunk_number bigint, date timestamp, speed bigint, rpm bigint, throttle bigint, brake bigint, "
+    "gear bigint, drs bigint, meeting_key bigint"
+)
+
+
 def typed_store_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows of lines that are JSON records, quarantined lines with path and line_no)."""
     t = typed_sample_lines(lines)
@@ -55,7 +63,7 @@ def load_store(spark: SparkSession, root: str, table_path: str, quarantine_path:
     good.repartition("year", "meeting_slug", "name_acronym", "chunk_number").write.mode("overwrite").partitionBy(
         "year", "meeting_slug"
     ).parquet(table_path)
-    return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_SCHEMA).parquet(table_path).select(*TYPED_COLUMNS)
 
 
 def inspect_folder(spark: SparkSession, folder: str, n_preview: int = 10) -> dict[str, DataFrame]:

@@ -100,7 +100,10 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "clean_samples")
     sm.write_clean_samples(Tables(spark, data_dir).car_samples, f"{root}/clean", f"{root}/quarantine")
     cols = ["session_key", "driver_number", "instant", *CHANNELS, "meeting_key"]
-    return spark.read.parquet(f"{root}/clean").select(*cols)
+    schema = "session_key bigint, driver_number bigint, instant timestamp, " + ", ".join(
+        f"{c} bigint" for c in CHANNELS
+    ) + ", meeting_key bigint"
+    return spark.read.schema(schema).parquet(f"{root}/clean").select(*cols)
 
 
 CLEAN_SAMPLES_SQL = f"""

@@ -182,9 +182,16 @@ def start_store_writer(
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+STORE_SCHEMA = (
+    "name_acronym string, session_key bigint, driver_number bigint, chunk_number bigint, date timestamp, "
+    + ", ".join(f"{c} bigint" for c in CHANNELS)
+    + ", year bigint, meeting_slug string"
+)
+
+
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Committed rows of the streamed store (the sink's log hides files of unfinished batches)."""
-    return spark.read.parquet(store_path).select(
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(
         "year",
         "meeting_slug",
         "name_acronym",
