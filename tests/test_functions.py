@@ -120,3 +120,36 @@ def test_describe_of_strings_and_numbers(spark):
     assert stats["s"]["n_values"] == 3 and stats["s"]["mean"] == 9.5
     assert stats["s"]["min"] == "10" and stats["s"]["max"] == "x"
     assert stats["v"]["n_values"] == 2 and stats["v"]["mean"] == 150.0
+
+
+def test_broadcast_check_falls_back_to_a_shuffle_join_above_the_bound(spark):
+    from pitlane.operators.sizing import broadcast_if_small, local_if_small
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    local, fits = local_if_small(small, max_rows=10)
+    assert fits and local.count() == 5
+    kept, fits = local_if_small(small, max_rows=2)
+    assert not fits and kept is small
+    big = spark.range(100).withColumnRenamed("id", "k")
+    assert big.join(broadcast_if_small(small, max_rows=2), "k").count() == 5
+    assert big.join(broadcast_if_small(small, max_rows=10), "k").count() == 5
+
+
+def test_strict_resolution_raises_for_bad_requests(spark):
+    from pitlane.operators.catalog import resolve_meeting, resolve_race_session
+
+    # Catalog rows made up for the test: one country with two meetings, one with none.
+    meetings = spark.createDataFrame(
+        [(1, 2025, "A"), (2, 2025, "A"), (3, 2025, "B")], "meeting_key long, year long, country_name string"
+    )
+    sessions = spark.createDataFrame(
+        [(10, 3, "Race", "2025-01-01T10:00:00+00:00")], "session_key long, meeting_key long, session_name string, date_start string"
+    )
+    ok = spark.createDataFrame([(2025, "B")], "year long, country_name string")
+    assert resolve_meeting(ok, meetings, strict=True).first()["meeting_key"] == 3
+    for bad in [(2025, "A"), (2025, "C")]:
+        req = spark.createDataFrame([bad], "year long, country_name string")
+        with pytest.raises(Exception, match="ambiguous|missing"):
+            resolve_meeting(req, meetings, strict=True).collect()
+    with pytest.raises(Exception, match="no race session"):
+        resolve_race_session(meetings, sessions, strict=True).collect()
