@@ -51,7 +51,7 @@ def with_hold(base: DataFrame) -> DataFrame:
 
 def time_in_gear(base: DataFrame) -> DataFrame:
     """Seconds and samples per session, car and gear; a row holds its gear until the next row."""
-    h = with_hold(base).where(F.col("gear").isNotNull())
+    h = with_hold(base.select(*CAR, "instant", "gear")).where(F.col("gear").isNotNull())
     return h.groupBy(*CAR, "gear").agg(
         F.sum("hold_seconds").alias("seconds"), F.count("*").alias("n_samples")
     )
@@ -59,7 +59,7 @@ def time_in_gear(base: DataFrame) -> DataFrame:
 
 def brake_share(base: DataFrame) -> DataFrame:
     """Time spent braking over time held, per session and car (time held as in :func:`time_in_gear`)."""
-    h = with_hold(base)
+    h = with_hold(base.select(*CAR, "instant", "brake"))
     agg = h.groupBy(*CAR).agg(
         F.sum(F.when(F.col("brake") == BRAKE_ON, F.col("hold_seconds")).otherwise(F.lit(0.0))).alias("braking_seconds"),
         F.sum("hold_seconds").alias("total_seconds"),
@@ -86,7 +86,7 @@ def drs_usage(base: DataFrame) -> DataFrame:
     first row to the row after its last (or to its last row when the car
     sends nothing after it). A null DRS value ends a run.
     """
-    n = with_neighbors(base, CAR, "instant", ["drs"])
+    n = with_neighbors(base.select(*CAR, "instant", "drs"), CAR, "instant", ["drs"])
     is_open = F.coalesce(F.col("drs").isin(*DRS_OPEN_VALUES), F.lit(False))
     prev_open = F.coalesce(F.col("prev_drs").isin(*DRS_OPEN_VALUES), F.lit(False))
     hold = F.coalesce(seconds_between("instant", "next_instant"), F.lit(0.0))
@@ -121,7 +121,8 @@ def resample_one_second(base: DataFrame) -> DataFrame:
 
 def acceleration_from_speed(base: DataFrame) -> DataFrame:
     """Longitudinal acceleration (m/s^2) from each sample's previous sample of the same car."""
-    n = with_neighbors(base, CAR, "instant", ["speed"], next_=False).where(F.col("prev_instant").isNotNull())
+    n = with_neighbors(base.select(*CAR, "instant", "speed"), CAR, "instant", ["speed"], next_=False)
+    n = n.where(F.col("prev_instant").isNotNull())
     dt = seconds_between("prev_instant", "instant")
     accel = (F.col("speed") - F.col("prev_speed")) / F.lit(KMH_PER_MS) / dt
     return n.select(*CAR, "instant", "speed", accel.alias("accel_ms2"))
@@ -141,7 +142,7 @@ def rolling_speed_mean(base: DataFrame, seconds: int = ROLLING_SECONDS) -> DataF
 
 def telemetry_gaps(base: DataFrame, seconds: int = GAP_SECONDS) -> DataFrame:
     """Stretches of more than ``seconds`` between consecutive samples of a car."""
-    n = with_neighbors(base, CAR, "instant", [], prev=False)
+    n = with_neighbors(base.select(*CAR, "instant"), CAR, "instant", [], prev=False)
     gap = seconds_between("instant", "next_instant")
     return n.where(gap > seconds).select(
         *CAR, F.col("instant").alias("gap_start"), F.col("next_instant").alias("gap_end"), gap.alias("seconds")
@@ -201,7 +202,7 @@ def top_samples(base: DataFrame, n: int = 10) -> DataFrame:
 
 def gear_shifts(base: DataFrame) -> DataFrame:
     """Upshifts and downshifts per session and car, between consecutive samples with known gears."""
-    n = with_neighbors(base, CAR, "instant", ["gear"], next_=False)
+    n = with_neighbors(base.select(*CAR, "instant", "gear"), CAR, "instant", ["gear"], next_=False)
     up = F.col("gear") > F.col("prev_gear")
     down = F.col("gear") < F.col("prev_gear")
     return n.groupBy(*CAR).agg(
@@ -218,7 +219,7 @@ def braking_zones(base: DataFrame) -> DataFrame:
     run borders (start and end rows, a small share of the samples) are
     paired, by their order within each car.
     """
-    n = with_neighbors(base, CAR, "instant", ["brake", "speed"])
+    n = with_neighbors(base.select(*CAR, "instant", "brake", "speed"), CAR, "instant", ["brake", "speed"])
     on = F.coalesce(F.col("brake") == BRAKE_ON, F.lit(False))
     prev_on = F.coalesce(F.col("prev_brake") == BRAKE_ON, F.lit(False))
     next_on = F.coalesce(F.col("next_brake") == BRAKE_ON, F.lit(False))

@@ -11,7 +11,8 @@ task. Here each car's timeline is cut into fixed time buckets first:
   true neighbours;
 * a trailing window of width W <= bucket width sees, besides its own
   bucket, only the last W of the previous bucket, which is copied into
-  the next bucket as context rows (a halo) before the window runs.
+  the next bucket as context rows (a halo, made by exploding each row into
+  one or two copies) before the window runs.
 
 Both give exactly the results of the unbucketed window functions.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.timestamps import to_micros
+from pitlane.operators.sizing import broadcast_if_small
+from pitlane.session import cut_lineage
 
 BUCKET_SECONDS = 60
 
@@ -48,11 +51,12 @@ def with_neighbors(
     unique within ``keys``. Null when there is no such row.
 
     One window pass over (keys, bucket) finds neighbours inside buckets and
-    marks each bucket's first and last rows. Those border rows (two per
-    bucket) form the edge table; a window over it, partitioned by keys
-    only, links each bucket to the previous and next non-empty bucket, so
-    gaps of any length are handled. The edge table is joined back on
-    (keys, bucket), the partitioning the rows already have.
+    marks each bucket's first and last rows; the result is checkpointed.
+    Those border rows (two per bucket) form the edge table; a window over
+    it, partitioned by keys only, links each bucket to the previous and next
+    non-empty bucket, so gaps of any length are handled. The edge table is
+    broadcast to the rows after a size check (else joined by a shuffle).
+    Pass only the columns needed: all of them are checkpointed.
     """
     keys = list(keys)
     carried = [order_col, *[c for c in cols if c != order_col]]
@@ -67,6 +71,11 @@ def with_neighbors(
             x = x.withColumn(f"_pl_lag_{c}", F.lag(c).over(w))
         if next_:
             x = x.withColumn(f"_pl_lead_{c}", F.lead(c).over(w))
+    # Materialize the windowed rows once (reliable checkpoint in the shared
+    # checkpoint folder): both the rows and their bucket borders are read
+    # from it, so the input plan (scan, parse, de-duplication) runs once,
+    # and lost executors do not force it to run again.
+    x = cut_lineage(x)
     row = F.struct(*carried)
     edges = (
         x.where(F.col("_pl_is_first") | F.col("_pl_is_last"))
@@ -83,7 +92,8 @@ def with_neighbors(
         F.lag("_pl_last").over(wb).alias("_pl_prev_last"),
         F.lead("_pl_first").over(wb).alias("_pl_next_first"),
     )
-    x = x.join(edges, [*keys, b], "left")
+    # Two border rows per bucket: broadcast after the size check, else a shuffle join.
+    x = x.join(broadcast_if_small(edges), [*keys, b], "left")
     out = []
     if prev:
         out += [
@@ -116,11 +126,17 @@ def trailing_window(
         raise ValueError("window width must not exceed the bucket width")
     keys = list(keys)
     b, own, t = "_pl_bucket", "_pl_own", "_pl_t"
-    x = df.withColumn(t, to_micros(order_col)).withColumn(b, F.floor(F.col(t) / F.lit(bucket_us)).cast("bigint"))
-    halo = x.where(F.col(t) - F.col(b) * F.lit(bucket_us) >= F.lit(bucket_us - width_micros)).withColumn(
-        b, F.col(b) + 1
-    )
-    both = x.withColumn(own, F.lit(True)).unionByName(halo.withColumn(own, F.lit(False)))
+    x = df.withColumn(t, to_micros(order_col))
+    home = F.floor(F.col(t) / F.lit(bucket_us)).cast("bigint")
+    in_halo = F.col(t) - home * F.lit(bucket_us) >= F.lit(bucket_us - width_micros)
+    # Every row goes to its own bucket; rows in the last ``width`` of a bucket
+    # also go, as context only, to the next bucket. One pass, no self-union.
+    mine = F.struct(home.alias("bucket"), F.lit(True).alias("own"))
+    context = F.struct((home + 1).alias("bucket"), F.lit(False).alias("own"))
+    copies = F.when(in_halo, F.array(mine, context)).otherwise(F.array(mine))
+    both = x.select("*", F.explode(copies).alias("_pl_copy")).select(
+        "*", F.col("_pl_copy.bucket").alias(b), F.col("_pl_copy.own").alias(own)
+    ).drop("_pl_copy")
     w = Window.partitionBy(*keys, b).orderBy(t).rangeBetween(-(width_micros - 1), 0)
     out = both
     for name, fn in aggs.items():
