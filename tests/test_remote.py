@@ -56,3 +56,49 @@ def test_server_error_fails_at_once():
 def test_other_errors_are_not_retried(status):
     err, sleeps, calls = run([status, 200])
     assert isinstance(err, RuntimeError) and calls == 1
+
+
+class FlakyService:
+    """Answers every chunk request with one 429, then a fixed body (records made up for the test)."""
+
+    def __init__(self):
+        self.seen = set()
+
+    def __call__(self, url, params):
+        key = (params["session_key"], params["driver_number"], params["date>"])
+        if key not in self.seen:
+            self.seen.add(key)
+            return 429, ""
+        body = [
+            {"date": "2025-07-20T13:06:59.999999+00:00", "speed": 1, "extra": "x"},
+            {"date": "2025-07-20T13:07:00+00:00", "speed": 2},
+            {"date": "2025-07-20T15:16:59+02:00", "speed": 3},
+            {"date": "2025-07-20T13:17:00+00:00", "speed": 4},
+        ]
+        import json
+
+        return 200, json.dumps(body)
+
+
+def no_sleep(seconds):
+    return None
+
+
+def test_remote_source_applies_rules_on_executors_and_cuts_chunks(spark):
+    import datetime as dt
+
+    from pitlane.sources.remote import RemoteSampleSource, records_of
+
+    t0 = dt.datetime(2025, 7, 20, 13, 7)
+    tasks = spark.createDataFrame(
+        [(9018, 1, 0, t0, t0 + dt.timedelta(minutes=10)), (9018, 44, 0, t0, t0 + dt.timedelta(minutes=10))],
+        "session_key long, driver_number long, chunk_number long, chunk_start timestamp, chunk_end timestamp",
+    )
+    src = RemoteSampleSource(spark, "https://service.invalid/v1", parallelism=2, transport=FlakyService(), sleep=no_sleep)
+    staged = src.stage(tasks)
+    rows = staged.collect()
+    assert len(rows) == 2 and all(r["status"] == 200 and r["attempts"] == 2 for r in rows)
+    assert all('"extra"' in r["body"] for r in rows)
+    got = sorted((r["driver_number"], r["speed"]) for r in records_of(staged).collect())
+    # Half-open chunks: the sample at the start is in, the one at the end is out.
+    assert got == [(1, 2), (1, 3), (44, 2), (44, 3)]
