@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pitlane.functions.timestamps import format_instant_utc, parse_instant
-from pitlane.session import fresh_folder
+from pitlane.session import fresh_folder, ship_package
 from pitlane.sources.tables import CHANNELS
 
 MAX_ATTEMPTS = 7
@@ -134,6 +134,7 @@ class RemoteSampleSource:
     def stage(self, tasks: DataFrame, folder: str | None = None) -> DataFrame:
         """Fetch every task once and stage (task keys, status, body) as Parquet; return the staged table."""
         folder = folder or fresh_folder(self.spark, "staged_responses")
+        ship_package(self.spark)
         base_url = self.base_url
         # A file mirror has no rate limit; the live service gets one client's request rate in total.
         pause = 0.0 if base_url.startswith("file:") else PAUSE_AFTER_SUCCESS_S * self.parallelism
@@ -302,6 +303,7 @@ class TimingCatalogDataSource(DataSource):
 
 
 def register_catalog_source(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(TimingCatalogDataSource)
 
 
@@ -331,6 +333,7 @@ def stage_session_samples(
     included, fails the job (nothing is staged for a failed job).
     """
     folder = folder or fresh_folder(spark, "staged_sessions")
+    ship_package(spark)
 
     def fetch_partition(batches: Iterator) -> Iterator:
         import pyarrow as pa
