@@ -7,7 +7,10 @@ data may live (``spark.checkpoint.dir``) and hand out fresh folders there.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,32 +54,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's executors.
 
-    Jobs that run Python on executors (remote fetches, the catalog data
-    source) call this first. Where the package is already installed on the
-    cluster this is harmless; elsewhere it zips the package once per
-    application into the checkpoint folder and adds it with ``addPyFile``,
-    as ``--py-files`` would.
+    Jobs that run Python on executors call this first. The package is zipped
+    on the Spark driver, once per application, and handed out with
+    ``addPyFile``, as ``--py-files`` would; Spark's own file service brings it
+    to every executor, whatever storage the cluster uses.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = fresh_folder(spark, "py_files")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        # Not a local path: the package is expected to be installed on the cluster.
-        _SHIPPED.add(sc.applicationId)
-        return
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, "pitlane.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("pitlane", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(target)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="pitlane-")) / "pitlane.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)
