@@ -15,9 +15,10 @@ A rerun finds every task in the manifest and fetches nothing; a run that
 stops between a batch's data write and its manifest write is invisible and
 its tasks are fetched again, so every stored row is visible once.
 
-The sample source is anything with ``fetch(tasks) -> DataFrame`` returning
-(session_key, driver_number, chunk_number, date, channels...) rows of the
-given tasks: :class:`TableSampleSource` answers from a table of samples,
+The sample source is anything with ``fetch(tasks)`` returning the tasks' rows
+(session_key, driver_number, chunk_number, date, channels...), the tasks that
+are finished, and what stopped the others. Finished tasks are stored before
+the run stops. :class:`TableSampleSource` answers from a table of samples,
 :class:`pitlane.sources.remote.RemoteSampleSource` from the live service.
 """
 
@@ -34,10 +35,10 @@ from pitlane.operators.chunks import CHUNK_MINUTES, assign_to_chunks, race_tasks
 from pitlane.operators.samples import with_instant
 from pitlane.operators.sizing import broadcast_if_small, local_if_small
 from pitlane.sources.chunk_store import TASK_KEYS, ChunkStore
+from pitlane.sources.remote import DownloadStopped, Fetched
 from pitlane.sources.tables import CHANNELS
 
-# Tasks fetched per batch: each batch is one Spark job and one manifest file.
-DEFAULT_BATCH_TASKS = 1_000_000
+ADOPTED = "adopted-"
 
 
 class TableSampleSource:
@@ -48,14 +49,18 @@ class TableSampleSource:
     start, so the lookup is one equi-join for all tasks together.
     """
 
+    #: Tasks stored together: each batch is one Spark job and one manifest file.
+    batch_tasks = 1_000_000
+
     def __init__(self, samples: DataFrame, minutes: int = CHUNK_MINUTES):
         self.samples = samples
         self.minutes = minutes
 
-    def fetch(self, tasks: DataFrame) -> DataFrame:
+    def fetch(self, tasks: DataFrame) -> Fetched:
         x = with_instant(self.samples.select("session_key", "driver_number", "date", *CHANNELS), for_ranges=True)
         a = assign_to_chunks(x, tasks, self.minutes)
-        return a.select("session_key", "driver_number", "chunk_number", F.col("instant").alias("date"), *CHANNELS)
+        rows = a.select("session_key", "driver_number", "chunk_number", F.col("instant").alias("date"), *CHANNELS)
+        return Fetched(rows, tasks)
 
 
 def new_run_id() -> str:
@@ -95,12 +100,11 @@ def run_ingest(
     requests: DataFrame,
     source,
     minutes: int = CHUNK_MINUTES,
-    batch_tasks: int = DEFAULT_BATCH_TASKS,
-    max_batches: int | None = None,
+    batch_tasks: int | None = None,
 ) -> list[dict]:
-    """Run one incremental download; returns one dict per fetched batch (run_id, tasks, rows).
+    """Run one incremental download; returns one dict per fetched batch (run_id).
 
-    ``max_batches`` stops the run early (the remaining tasks stay pending).
+    Raises :class:`DownloadStopped` after storing what a batch has finished.
     """
     # The catalog side (races, their tasks) is computed once and kept as a
     # local relation when its size allows; every later step reuses it.
@@ -114,12 +118,10 @@ def run_ingest(
     batches = []
     if n_pending == 0:
         return batches
-    n_batches = -(-n_pending // batch_tasks)
+    n_batches = -(-n_pending // (batch_tasks or source.batch_tasks))
     # Batches split the pending tasks by a hash of their keys: deterministic, no sort.
     bucket = F.pmod(F.xxhash64(*TASK_KEYS), F.lit(n_batches))
     for b in range(n_batches):
-        if max_batches is not None and len(batches) >= max_batches:
-            break
         part = pending.where(bucket == b) if n_batches > 1 else pending
         batches.append(_fetch_batch(store, part, source, minutes))
     return batches
@@ -136,14 +138,13 @@ def check_same_grid(store: ChunkStore, tasks: DataFrame) -> None:
         )
 
 
-def _fetch_batch(store: ChunkStore, part: DataFrame, source, minutes: int) -> dict:
-    run_id = new_run_id()
+def _fetch_batch(store: ChunkStore, part: DataFrame, source, minutes: int, prefix: str = "") -> dict:
+    run_id = prefix + new_run_id()
     attrs = broadcast_if_small(part.select(*TASK_KEYS, "year", "meeting_slug", "name_acronym"))
-    rows = source.fetch(part).join(attrs, TASK_KEYS)
-    store.write_samples(rows, run_id)
-    written = store.raw_samples().where(F.col("run_id") == run_id)
-    counts = written.groupBy(*TASK_KEYS).agg(F.count("*").alias("n"))
-    manifest_rows = part.join(counts, TASK_KEYS, "left").select(
+    fetched = source.fetch(part)
+    store.write_samples(fetched.rows.join(attrs, TASK_KEYS), run_id)
+    counts = store.raw_samples(run_id).groupBy(*TASK_KEYS).agg(F.count("*").alias("n"))
+    manifest_rows = fetched.finished.join(counts, TASK_KEYS, "left").select(
         "session_key",
         "driver_number",
         "name_acronym",
@@ -156,44 +157,24 @@ def _fetch_batch(store: ChunkStore, part: DataFrame, source, minutes: int) -> di
         F.lit(run_id).alias("run_id"),
     )
     store.append_manifest(manifest_rows)
+    if fetched.error is not None:
+        raise DownloadStopped(fetched.error)
     return {"run_id": run_id}
 
 
-def adopt_listing(store: ChunkStore, tasks: DataFrame, listing: DataFrame, source=None) -> int:
-    """Record the tasks whose chunk files an existing positional store already holds as completed.
+def adopt_listing(store: ChunkStore, tasks: DataFrame, listing: DataFrame, stored, minutes: int = CHUNK_MINUTES) -> int:
+    """Take over the chunks that an existing store of chunk files already holds.
 
     ``listing`` has one row per stored object (``path``); a task is held when
-    its chunk path is listed, whatever the file's size. With a ``source``,
-    the adopted tasks' record counts are taken from it (one grouped count,
-    no data copied); otherwise they are left null. Returns the number of
-    adopted tasks.
+    its chunk path is listed, whatever the file's size. The rows of those
+    chunks are read from ``stored`` and written to this store, so that it ends
+    up like that of an uninterrupted download. Returns the number of tasks.
     """
     held = tasks.join(listing.select("path").distinct(), "path", "left_semi")
-    done = store.manifest().select(*TASK_KEYS)
-    held = held.join(done, TASK_KEYS, "left_anti")
+    held, _ = local_if_small(held.join(store.manifest().select(*TASK_KEYS), TASK_KEYS, "left_anti"))
     n = held.count()
-    if n == 0:
-        return 0
-    if source is not None:
-        counts = source.fetch(held).groupBy(*TASK_KEYS).agg(F.count("*").alias("n"))
-        n_records = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-        held = held.join(counts, TASK_KEYS, "left")
-    else:
-        n_records = F.lit(None).cast("bigint")
-    store.append_manifest(
-        held.select(
-            "session_key",
-            "driver_number",
-            "name_acronym",
-            "chunk_number",
-            "chunk_start",
-            "chunk_end",
-            "year",
-            "meeting_slug",
-            n_records.alias("n_records"),
-            F.lit("adopted-" + new_run_id()).alias("run_id"),
-        )
-    )
+    if n:
+        _fetch_batch(store, held, stored, minutes, ADOPTED)
     return n
 
 

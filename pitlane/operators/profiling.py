@@ -70,28 +70,30 @@ def describe_columns(df: DataFrame) -> DataFrame:
         return df.sparkSession.createDataFrame(
             [], "column_name string, n_values bigint, mean double, stddev double, min string, max string"
         )
+    # Columns go by number inside: a field name may hold dots or any other sign.
+    numbered = df.select(*[F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate(cols)])
     aggs: list[Column] = []
-    for c in cols:
-        num = F.col(c).try_cast("double") if isinstance(df.schema[c].dataType, T.StringType) else F.col(c).cast("double")
+    for i in range(len(cols)):
+        c = f"c{i}"
         aggs += [
-            F.count(c).alias(f"{c}__n"),
-            F.avg(num).alias(f"{c}__mean"),
-            F.stddev_samp(num).alias(f"{c}__sd"),
-            F.min(c).cast("string").alias(f"{c}__min"),
-            F.max(c).cast("string").alias(f"{c}__max"),
+            F.count(c).alias(f"{c}_n"),
+            F.avg(F.col(c).try_cast("double")).alias(f"{c}_mean"),
+            F.stddev_samp(F.col(c).try_cast("double")).alias(f"{c}_sd"),
+            F.min(c).cast("string").alias(f"{c}_min"),
+            F.max(c).cast("string").alias(f"{c}_max"),
         ]
-    wide = df.agg(*aggs)
+    wide = numbered.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").alias("n_values"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__sd").alias("stddev"),
-                F.col(f"{c}__min").alias("min"),
-                F.col(f"{c}__max").alias("max"),
+                F.col(f"c{i}_n").alias("n_values"),
+                F.col(f"c{i}_mean").alias("mean"),
+                F.col(f"c{i}_sd").alias("stddev"),
+                F.col(f"c{i}_min").alias("min"),
+                F.col(f"c{i}_max").alias("max"),
             )
-            for c in cols
+            for i, c in enumerate(cols)
         ]
     )
     return wide.select(F.inline(rows))

@@ -83,3 +83,12 @@ def inspect_folder(spark: SparkSession, folder: str, n_preview: int = 10) -> dic
     }
 
 
+
+
+def inspection_report(inspection: dict[str, DataFrame]) -> str:
+    """The files, schema, record count and first rows of an inspection as text, nothing cut off."""
+    parts = []
+    for name in ("files", "schema", "count", "preview"):
+        rows = inspection[name]
+        parts += [f"{name}: " + ", ".join(rows.columns), *(f"  {tuple(r)}" for r in rows.toLocalIterator())]
+    return "\n".join(parts)

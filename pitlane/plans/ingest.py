@@ -9,12 +9,15 @@ checkpoint root and returns what it stored, read back from the store.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import catalog as cat
 from pitlane.operators.chunks import race_tasks
 from pitlane.operators.ingest import (
+    ADOPTED,
     TableSampleSource,
     adopt_listing,
     catalog_rows,
@@ -24,8 +27,11 @@ from pitlane.operators.ingest import (
 from pitlane.plans.sql_fragments import RACE_TASKS_CTE, RESOLVED_RACES_CTE
 from pitlane.session import fresh_folder
 from pitlane.sources.chunk_store import ChunkStore
+from pitlane.sources.remote import DownloadStopped
 from pitlane.sources.tables import CHANNELS, Tables
 
+log = logging.getLogger(__name__)
+
 STORED_COLUMNS = (
     "year",
     "meeting_slug",
@@ -91,46 +97,42 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resume a stopped download whose chunk files are listed in ``chunk_files``.
+    """Resume a stopped download whose chunk files are listed in ``chunk_files_stopped``.
 
-    The listed chunks are adopted as completed; the run then fetches exactly
+    The rows of the listed chunks are taken over; the run then fetches exactly
     the missing tasks. Returns one row per task fetched by the resumed run.
     """
     t = Tables(spark, data_dir)
     requests = cat.default_requests(t.meetings)
     store = ChunkStore(spark, fresh_folder(spark, "resume_ingest"))
     tasks = race_tasks(t.meetings, t.sessions, t.drivers, requests)
-    adopt_listing(store, tasks, t.chunk_files)
-    run_ingest(store, t.meetings, t.sessions, t.drivers, requests, TableSampleSource(t.car_samples))
-    fetched = store.manifest().where(~F.col("run_id").startswith("adopted-"))
+    source = TableSampleSource(t.car_samples)
+    adopt_listing(store, tasks, t.chunk_files_stopped, source)
+    run_ingest(store, t.meetings, t.sessions, t.drivers, requests, source)
+    fetched = store.manifest().where(~F.col("run_id").startswith(ADOPTED))
     return fetched.select("session_key", "driver_number", "chunk_number", "chunk_start", "chunk_end", "n_records")
 
 
-def ingest_until_complete_rounds(
-    store: ChunkStore, tables: Tables, requests: DataFrame, source, max_rounds: int = 100
-) -> list[int]:
-    """Repeat download runs until no task is pending; returns the tasks fetched per round.
+def ingest_until_complete_rounds(store: ChunkStore, tables: Tables, requests: DataFrame, source) -> list[int]:
+    """Repeat download runs until no task is pending; returns and logs the tasks fetched per round.
 
-    A run stops at its first failing batch (the exception is kept and the
-    next round retries what is still pending); after ``max_rounds`` rounds
-    with failures the last error is raised.
+    A stopped run is followed by another as long as runs make progress; a
+    stopped run that stored nothing new raises its error. Other errors are
+    never retried.
     """
     fetched_per_round = []
-    last_error = None
-    for _ in range(max_rounds):
-        before = store.manifest().count()
+    while True:
+        before, stopped = store.manifest().count(), None
         try:
             run_ingest(store, tables.meetings, tables.sessions, tables.drivers, requests, source)
-            last_error = None
-        except Exception as e:
-            last_error = e
-        n = store.manifest().count() - before
-        fetched_per_round.append(n)
-        if n == 0 and last_error is None:
+        except DownloadStopped as error:
+            stopped = error
+        fetched_per_round.append(store.manifest().count() - before)
+        log.info("round %d fetched %d tasks", len(fetched_per_round), fetched_per_round[-1])
+        if stopped is None:
             return fetched_per_round
-    if last_error is not None:
-        raise last_error
-    return fetched_per_round
+        if fetched_per_round[-1] == 0:
+            raise stopped
 
 
 def ingest_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def ingest_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     source = TableSampleSource(t.car_samples)
     store = ChunkStore(spark, fresh_folder(spark, "ingest_until_complete"))
     tasks = race_tasks(t.meetings, t.sessions, t.drivers, requests)
-    adopt_listing(store, tasks, t.chunk_files, source)
+    adopt_listing(store, tasks, t.chunk_files_stopped, source)
     ingest_until_complete_rounds(store, t, requests, source)
     return store.manifest().select("session_key", "driver_number", "chunk_number", "n_records")
 
@@ -234,7 +236,7 @@ RESUME_INTERRUPTED_INGEST_SQL = _with_tasks(
     """SELECT t.session_key, t.driver_number, t.chunk_number, t.chunk_start, t.chunk_end, count(s.session_key) AS n_records
 FROM tasks t LEFT JOIN stored s ON s.session_key = t.session_key AND s.driver_number = t.driver_number
  AND s.chunk_number = t.chunk_number
-WHERE t.path NOT IN (SELECT path FROM chunk_files)
+WHERE t.path NOT IN (SELECT path FROM chunk_files_stopped)
 GROUP BY t.session_key, t.driver_number, t.chunk_number, t.chunk_start, t.chunk_end"""
 )
 

@@ -2,9 +2,9 @@
 
 Layout under one root folder (any Hadoop-compatible file system)::
 
-    samples/year=<y>/meeting_slug=<s>/name_acronym=<a>/run_id=<r>/part-*
+    samples/run_id=<r>/year=<y>/meeting_slug=<s>/name_acronym=<a>/part-*
     manifest/part-*.parquet     one row per completed chunk task
-    catalog/year=<y>/meeting_slug=<s>/part-*.json   one row per race
+    catalog/year=<y>/meeting_slug=<s>/meeting_key=<k>/part-*.json   one row per race
 
 A download run writes its samples under a new ``run_id`` partition first
 and appends its manifest rows second. Readers only see samples of runs
@@ -25,11 +25,10 @@ from pitlane.sources.tables import CHANNELS
 
 PARTITION_COLUMNS = ("year", "meeting_slug", "name_acronym")
 
-SAMPLE_SCHEMA = (
-    "session_key bigint, driver_number bigint, chunk_number bigint, date timestamp, "
-    + ", ".join(f"{c} bigint" for c in CHANNELS)
-)
-STORED_SCHEMA = SAMPLE_SCHEMA + ", year bigint, meeting_slug string, name_acronym string, run_id string"
+SAMPLE_KEYS = "session_key bigint, driver_number bigint, chunk_number bigint, date timestamp"
+PARTITION_SCHEMA = "year bigint, meeting_slug string, name_acronym string, run_id string"
+#: What a stored sample holds beside its keys, unless the store is told otherwise.
+CHANNEL_SCHEMA = ", ".join(f"{c} bigint" for c in CHANNELS)
 
 MANIFEST_SCHEMA = (
     "session_key bigint, driver_number bigint, name_acronym string, chunk_number bigint, "
@@ -39,8 +38,9 @@ MANIFEST_SCHEMA = (
 TASK_KEYS = ["session_key", "driver_number", "chunk_number"]
 
 CATALOG_SCHEMA = (
-    "meeting_key bigint, meeting_name string, session_key bigint, date_start string, date_end string, "
-    "roster array<struct<driver_number:bigint,name_acronym:string>>, year bigint, meeting_slug string"
+    "meeting_name string, session_key bigint, date_start string, date_end string, "
+    "roster array<struct<driver_number:bigint,name_acronym:string>>, year bigint, meeting_slug string, "
+    "meeting_key bigint"
 )
 
 # JSON Lines form of stored instants: microseconds and an explicit offset.
@@ -57,14 +57,18 @@ def _exists(spark: SparkSession, reader) -> DataFrame | None:
 
 
 class ChunkStore:
-    """A sample store rooted at ``root``; ``fmt`` is 'parquet' (default) or 'json' (JSON Lines)."""
+    """A sample store rooted at ``root``; ``fmt`` is 'parquet' (default) or 'json' (JSON Lines).
+
+    ``records`` is the schema of what a sample holds beside its keys.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", records: str = CHANNEL_SCHEMA):
         if fmt not in ("parquet", "json"):
             raise ValueError("fmt must be 'parquet' or 'json'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.schema = f"{SAMPLE_KEYS}, {records}, {PARTITION_SCHEMA}"
 
     @property
     def samples_path(self) -> str:
@@ -84,16 +88,13 @@ class ChunkStore:
         df = _exists(self.spark, lambda: self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path))
         return df if df is not None else self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def raw_samples(self) -> DataFrame:
-        """Every written sample row, including rows of runs that never completed."""
-        reader = self.spark.read.schema(STORED_SCHEMA)
-        if self.fmt == "json":
-            df = _exists(
-                self.spark, lambda: reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(self.samples_path)
-            )
-        else:
-            df = _exists(self.spark, lambda: reader.parquet(self.samples_path))
-        return df if df is not None else self.spark.createDataFrame([], STORED_SCHEMA)
+    def raw_samples(self, run_id: str | None = None) -> DataFrame:
+        """Every written sample row, also of runs that never completed; or only one run's, from its own folder."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.samples_path)
+        reader = reader.format(self.fmt).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        folder = self.samples_path if run_id is None else f"{self.samples_path}/run_id={run_id}"
+        df = _exists(self.spark, lambda: reader.load(folder))
+        return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def samples(self) -> DataFrame:
         """Visible samples: rows of runs recorded in the manifest.
@@ -122,7 +123,7 @@ class ChunkStore:
             .repartition(*PARTITION_COLUMNS, "chunk_number")
             .sortWithinPartitions(*PARTITION_COLUMNS, "session_key", "driver_number", "chunk_number", "date")
             .write.mode("append")
-            .partitionBy(*PARTITION_COLUMNS, "run_id")
+            .partitionBy("run_id", *PARTITION_COLUMNS)
         )
         if self.fmt == "json":
             out.option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
@@ -134,16 +135,16 @@ class ChunkStore:
     def append_manifest(self, rows: DataFrame) -> None:
         """Append completed tasks; written as one small file per run."""
         cols = [c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]
-        rows.select(*cols).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        rows.select(*cols).repartition(1).write.mode("append").parquet(self.manifest_path)
 
     def write_catalog(self, races: DataFrame) -> None:
         """Replace the stored catalog rows of the given races; other races keep theirs."""
         cols = [c.split(" ")[0] for c in CATALOG_SCHEMA.split(", ")]
         (
             races.select(*cols)
-            .repartition("year", "meeting_slug")
+            .repartition("year", "meeting_slug", "meeting_key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "meeting_slug")
+            .partitionBy("year", "meeting_slug", "meeting_key")
             .json(self.catalog_path)
         )

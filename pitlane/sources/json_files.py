@@ -68,8 +68,9 @@ def read_samples_json(spark: SparkSession, folders: str | Iterable[str], schema=
     df = reader.json(globs)
     if CORRUPT_COLUMN in df.columns:
         # A corrupt line keeps nothing but its text, whatever the parser managed to read.
-        bad = F.col(CORRUPT_COLUMN).isNotNull()
-        df = df.select(*[F.when(~bad, F.col(c)).alias(c) if c != CORRUPT_COLUMN else F.col(c) for c in df.columns])
+        bad_text = F.col(CORRUPT_COLUMN)
+        bad = bad_text.isNotNull()
+        df = df.select(*[F.when(~bad, F.col(f"`{c}`")).alias(c) if c != CORRUPT_COLUMN else bad_text for c in df.columns])
     return df
 
 
@@ -111,7 +112,7 @@ def chunk_file_lines(spark: SparkSession, root: str) -> DataFrame:
     Only files named like ``<year>/<slug>/race/telemetry/<acronym>/chunk_<digits>.json``
     are read. Each file is read whole (a chunk file holds one car's
     samples of one chunk, so it is small by construction) and split into
-    numbered lines; a final newline ends the last line rather than starting
+    numbered lines, blank ones too; a final newline ends the last line rather than starting
     an empty one.
     """
     root = root.rstrip("/")
@@ -125,9 +126,9 @@ def chunk_file_lines(spark: SparkSession, root: str) -> DataFrame:
     full = normalize_path(F.col("_metadata.file_path"))
     prefix = _qualified(root) + "/"
     rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    x = whole.select(rel.alias("path"), body.alias("body")).where(F.col("path").rlike(CHUNK_PATH_PATTERN))
-    x = x.where(F.length("body") > 0)
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    x = whole.where(F.length("value") > 0).select(rel.alias("path"), body.alias("body"))
+    x = x.where(F.col("path").rlike(CHUNK_PATH_PATTERN))
     return x.select("path", F.posexplode(F.split("body", "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

@@ -1,39 +1,32 @@
-"""The remote timing service: chunk fetches on executors and a catalog data source.
-
-Requests are plain HTTPS GETs with query parameters, answered with a JSON
-array of records. Chunk fetches follow the downloader's status rules:
-
-* 404 means no data: an empty chunk, no pause;
-* 429 means rate limited: wait ``2**attempt`` seconds (attempts from 0)
-  and try again, at most seven attempts, then fail;
-* any other error status fails at once;
-* success pauses before the next request, to stay under the service's
-  rate limit.
-
-:class:`RemoteSampleSource` fetches pending chunk tasks in parallel: the
-task table is split into ``parallelism`` partitions and each partition's
-requests run one after another in one Python worker (``mapInArrow``). The
-pause after a success is scaled by the parallelism, so the whole job keeps
-the request rate of a single client. Raw response bodies are staged to
-Parquet once, so retries of later stages never repeat requests, and every
-field the service sends survives in the staged bodies.
-
-A ``file:`` base URL reads a mirror of the service instead (one JSON array
-file per endpoint, or per session and car for ``car_data``); filters are
-then applied to the mirrored records.
+"""The remote timing service, asked in rounds of many requests.
+
+A request is text such as ``drivers?session_key=9018``; the service answers
+with a status and a JSON array of records. Requests are rows: each round sends
+all open ones in parallel and stages every answer, errors included, so no
+answer is lost when another request fails.
+
+* 200 and 404 settle a request; 404 means no data.
+* 429 means rate limited: the refused requests wait ``2**n`` seconds after
+  refusal n (from 0) and form the next round. Seven refusals end it.
+* Any other status is an error and isn't asked again in this run.
+
+A transport has ``send(requests) -> DataFrame`` of (request, status, body).
+:class:`HttpTransport` is the live service; tests and stand-ins bring their own.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import timedelta
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -41,186 +34,168 @@ from pitlane.functions.timestamps import format_instant_utc, parse_instant
 from pitlane.session import fresh_folder, ship_package
 from pitlane.sources.tables import CHANNELS
 
-MAX_ATTEMPTS = 7
+MAX_REFUSALS = 7
 PAUSE_AFTER_SUCCESS_S = 1.0
 REQUEST_TIMEOUT_S = 60.0
-# Ask from one second before each chunk and cut the answer to [start, end),
-# which is right whether the service's bounds are inclusive or strict.
-LOOKBACK = timedelta(seconds=1)
+SETTLED = (200, 404)
+
+ANSWER_SCHEMA = "request string, status int, body string"
 
-Transport = Callable[[str, dict], tuple[int, str]]
 
+class DownloadStopped(RuntimeError):
+    """Some requests failed; everything finished before is stored, and a new run asks for the rest."""
 
-class RateLimited(RuntimeError):
-    """The service kept answering 429 for every attempt."""
 
+def request_url(base_url: str, request: str) -> str:
+    """The address of a request, with names and values percent-encoded."""
+    endpoint, _, query = request.partition("?")
+    pairs = [p.partition("=")[::2] for p in re.split(r"&(?=\w+[<>]?=)", query)] if query else []
+    encoded = f"?{urllib.parse.urlencode(pairs)}" if pairs else ""
+    return f"{base_url.rstrip('/')}/{endpoint}{encoded}"
 
-def http_get(url: str, params: dict, timeout: float = REQUEST_TIMEOUT_S) -> tuple[int, str]:
-    """GET ``url`` with query ``params``; returns (status, body). ``file:`` URLs read a mirror file."""
-    if url.startswith("file:"):
-        path = urllib.parse.urlparse(url).path
-        try:
-            with open(path, encoding="utf-8") as fh:
-                return 200, fh.read()
-        except FileNotFoundError:
-            return 404, ""
-    q = urllib.parse.urlencode({k: v for k, v in params.items() if v is not None}, safe="<>:+")
-    req = urllib.request.Request(f"{url}?{q}" if q else url, headers={"Accept": "application/json"})
+
+def http_get(url: str) -> tuple[int, str]:
+    """Status and body of a GET request; error statuses are returned, not raised."""
+    ask = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
-    except urllib.error.HTTPError as e:
-        return e.code, e.read().decode("utf-8", errors="replace")
-
-
-def fetch_with_rules(
-    get: Transport,
-    url: str,
-    params: dict,
-    sleep: Callable[[float], None] = time.sleep,
-    pause: float = PAUSE_AFTER_SUCCESS_S,
-) -> tuple[int, str, int, float]:
-    """One chunk request under the status rules: (status, body, attempts, seconds waited)."""
-    waited = 0.0
-    for attempt in range(MAX_ATTEMPTS):
-        status, body = get(url, params)
-        if status == 404:
-            return 404, "[]", attempt + 1, waited
-        if status == 429:
-            wait = float(2**attempt)
-            sleep(wait)
-            waited += wait
-            continue
-        if status >= 400:
-            raise RuntimeError(f"{url} {params}: HTTP {status}")
-        sleep(pause)
-        waited += pause
-        return status, body, attempt + 1, waited
-    raise RateLimited(f"{url} {params}: still rate limited after {MAX_ATTEMPTS} attempts")
-
-
-def car_data_url(base_url: str, session_key: int, driver_number: int) -> str:
-    if base_url.startswith("file:"):
-        return f"{base_url.rstrip('/')}/car_data/{session_key}/{driver_number}.json"
-    return f"{base_url.rstrip('/')}/car_data"
-
-
-STAGED_SCHEMA = (
-    "session_key bigint, driver_number bigint, chunk_number bigint, chunk_start timestamp, chunk_end timestamp, "
-    "status int, attempts int, waited_s double, body string"
-)
-
-# One response: a JSON array of sample records (fields beyond these stay in the staged body).
-RESPONSE_SCHEMA = "array<struct<date:string," + ",".join(f"{c}:bigint" for c in CHANNELS) + ">>"
+        with urllib.request.urlopen(ask, timeout=REQUEST_TIMEOUT_S) as answer:
+            return answer.status, answer.read().decode("utf-8")
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", errors="replace")
 
 
-class RemoteSampleSource:
-    """Fetch chunk tasks from the timing service (see the module notes)."""
+class HttpTransport:
+    """Sends requests from ``parallelism`` tasks that together keep the rate of one client."""
 
     def __init__(
         self,
-        spark: SparkSession,
         base_url: str,
         parallelism: int = 4,
-        transport: Transport | None = None,
-        sleep: Callable[[float], None] | None = None,
+        get: Callable[[str], tuple[int, str]] = http_get,
+        sleep: Callable[[float], None] = time.sleep,
     ):
-        self.spark = spark
-        self.base_url = base_url
-        self.parallelism = max(1, int(parallelism))
-        self.transport = transport
-        self.sleep = sleep
-
-    def stage(self, tasks: DataFrame, folder: str | None = None) -> DataFrame:
-        """Fetch every task once and stage (task keys, status, body) as Parquet; return the staged table."""
-        folder = folder or fresh_folder(self.spark, "staged_responses")
-        ship_package(self.spark)
-        base_url = self.base_url
-        # A file mirror has no rate limit; the live service gets one client's request rate in total.
-        pause = 0.0 if base_url.startswith("file:") else PAUSE_AFTER_SUCCESS_S * self.parallelism
-        transport, sleep = self.transport, self.sleep
-
-        def fetch_partition(batches: Iterator) -> Iterator:
-            import pyarrow as pa
-
-            get = transport or http_get
-            nap = sleep or time.sleep
+        self.base_url, self.parallelism, self.get, self.sleep = base_url, parallelism, get, sleep
+
+    def send(self, requests: DataFrame) -> DataFrame:
+        ship_package(requests.sparkSession)
+        base_url, get, sleep = self.base_url, self.get, self.sleep
+        pause = PAUSE_AFTER_SUCCESS_S * self.parallelism
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            schema = pa.schema([("request", pa.string()), ("status", pa.int32()), ("body", pa.string())])
             for batch in batches:
-                out = {k: [] for k in ("session_key", "driver_number", "chunk_number", "chunk_start", "chunk_end",
-                                       "status", "attempts", "waited_s", "body")}
-                for t in batch.to_pylist():
-                    params = {
-                        "session_key": t["session_key"],
-                        "driver_number": t["driver_number"],
-                        "date>": t["from_text"],
-                        "date<": t["to_text"],
-                    }
-                    url = car_data_url(base_url, t["session_key"], t["driver_number"])
-                    status, body, attempts, waited = fetch_with_rules(get, url, params, nap, pause)
-                    for k in ("session_key", "driver_number", "chunk_number", "chunk_start", "chunk_end"):
-                        out[k].append(t[k])
-                    out["status"].append(status)
-                    out["attempts"].append(attempts)
-                    out["waited_s"].append(waited)
-                    out["body"].append(body)
-                yield pa.RecordBatch.from_pydict(out, schema=staged_arrow)
-
-        import pyarrow as pa
-
-        staged_arrow = pa.schema(
-            [
-                ("session_key", pa.int64()),
-                ("driver_number", pa.int64()),
-                ("chunk_number", pa.int64()),
-                ("chunk_start", pa.timestamp("us", tz="UTC")),
-                ("chunk_end", pa.timestamp("us", tz="UTC")),
-                ("status", pa.int32()),
-                ("attempts", pa.int32()),
-                ("waited_s", pa.float64()),
-                ("body", pa.string()),
-            ]
-        )
-        req = tasks.select(
-            "session_key",
-            "driver_number",
-            "chunk_number",
-            "chunk_start",
-            "chunk_end",
-            format_instant_utc(F.col("chunk_start") - F.expr(f"INTERVAL {int(LOOKBACK.total_seconds())} SECONDS")).alias(
-                "from_text"
-            ),
-            format_instant_utc("chunk_end").alias("to_text"),
-        )
-        fetched = req.repartition(self.parallelism).mapInArrow(fetch_partition, STAGED_SCHEMA)
-        fetched.write.mode("overwrite").parquet(folder)
-        return self.spark.read.parquet(folder)
-
-    def fetch(self, tasks: DataFrame) -> DataFrame:
-        """Rows of the tasks' chunks: staged bodies exploded and cut to each chunk's [start, end)."""
-        staged = self.stage(tasks)
-        return records_of(staged)
-
-
-def records_of(staged: DataFrame) -> DataFrame:
-    """Staged response bodies -> sample rows inside each task's chunk (the service's extra fields dropped)."""
-    recs = staged.select(
-        "session_key",
-        "driver_number",
-        "chunk_number",
-        "chunk_start",
-        "chunk_end",
-        F.explode(F.from_json("body", RESPONSE_SCHEMA)).alias("r"),
+                for request in batch.column(0).to_pylist():
+                    status, body = get(request_url(base_url, request))
+                    # One answer at a time: bodies never pile up in a worker.
+                    yield pa.record_batch([[request], [status], [body]], schema=schema)
+                    if status == 200:
+                        sleep(pause)
+
+        return requests.select("request").repartition(self.parallelism).mapInArrow(run, ANSWER_SCHEMA)
+
+
+def settle(transport, requests: DataFrame, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Ask until every request is settled, has failed, or was refused seven times.
+
+    Returns (request, status, body) with each different request's last answer,
+    read from staged files: later steps never ask again.
+    """
+    spark = requests.sparkSession
+    folder = fresh_folder(spark, "answers")
+    waiting = requests.select("request").distinct()
+    for refusals in range(MAX_REFUSALS):
+        transport.send(waiting).write.parquet(f"{folder}/refusals={refusals}")
+        refused = spark.read.schema(ANSWER_SCHEMA).parquet(f"{folder}/refusals={refusals}").where("status = 429")
+        if refused.isEmpty():
+            break
+        sleep(2.0**refusals)
+        waiting = refused.select("request")
+    answers = spark.read.schema(f"{ANSWER_SCHEMA}, refusals int").parquet(folder)
+    return answers.where((F.col("status") != 429) | (F.col("refusals") == MAX_REFUSALS - 1)).drop("refusals")
+
+
+def failures(answers: DataFrame) -> str | None:
+    """What to report about requests that didn't settle, or None."""
+    failed = answers.where(~F.col("status").isin(*SETTLED))
+    first = failed.orderBy("request").select("request", "status").first()
+    return None if first is None else f"{failed.count()} requests failed, first {first['request']}: {first['status']}"
+
+
+@dataclass
+class Fetched:
+    """Rows of some tasks, the tasks that are finished, and what stopped the others."""
+
+    rows: DataFrame
+    finished: DataFrame
+    error: str | None = None
+
+
+def short_instant(instant: str) -> Column:
+    """UTC text as the service writes it: no fraction on a whole second."""
+    return F.regexp_replace(format_instant_utc(instant), r"\.000000", "")
+
+
+def chunk_request() -> Column:
+    """The car data request of a chunk task."""
+    number = lambda c: F.col(c).cast("string")
+    return F.concat(
+        F.lit("car_data?session_key="), number("session_key"), F.lit("&driver_number="), number("driver_number"),
+        F.lit("&date>="), short_instant("chunk_start"), F.lit("&date<="), short_instant("chunk_end"),
     )
-    x = recs.select(
+
+
+#: Every field of a record, by name; numbers keep the text they were sent with.
+WHOLE_RECORD = "fields array<struct<name: string, value: string>>"
+
+
+class RemoteSampleSource:
+    """Fetches chunk tasks from the service, as channels or (``whole``) as all fields of each record."""
+
+    #: Tasks whose chunks are stored together: under an hour of requests at one a second.
+    batch_tasks = 2_000
+
+    def __init__(self, transport, whole: bool = False, sleep: Callable[[float], None] = time.sleep):
+        self.transport, self.whole, self.sleep = transport, whole, sleep
+
+    def stage(self, tasks: DataFrame) -> DataFrame:
+        """Each task with the status and raw body of its last answer."""
+        asked = tasks.withColumn("request", chunk_request())
+        return asked.join(settle(self.transport, asked, self.sleep), "request")
+
+    def fetch(self, tasks: DataFrame) -> Fetched:
+        staged = self.stage(tasks)
+        finished = staged.where(F.col("status").isin(*SETTLED)).select(*tasks.columns)
+        return Fetched(records_of(staged, self.whole), finished, failures(staged))
+
+
+def records_of(staged: DataFrame, whole: bool = False) -> DataFrame:
+    """Records inside each task's [start, end); channels that aren't whole numbers are null."""
+    records = staged.where("status = 200").select(
         "session_key", "driver_number", "chunk_number", "chunk_start", "chunk_end",
-        parse_instant(F.col("r.date")).alias("date"), *[F.col(f"r.{c}").alias(c) for c in CHANNELS]
-    )
-    inside = (F.col("date") >= F.col("chunk_start")) & (F.col("date") < F.col("chunk_end"))
-    return x.where(inside).select("session_key", "driver_number", "chunk_number", "date", *CHANNELS)
+        F.explode(F.from_json("body", "array<map<string,string>>")).alias("r"),
+    ).withColumn("date", parse_instant(F.col("r")["date"]))
+    inside = records.where((F.col("date") >= F.col("chunk_start")) & (F.col("date") < F.col("chunk_end")))
+    if whole:
+        named = F.transform(F.map_entries("r"), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
+        values = [F.array_sort(named).alias("fields")]
+    else:
+        values = [F.col("r")[c].try_cast("bigint").alias(c) for c in CHANNELS]
+    return inside.select("session_key", "driver_number", "chunk_number", "date", *values)
+
 
+def session_samples(transport, roster: DataFrame, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """All records of each (session_key, driver_number), asked for without time bounds.
+
+    An error status, 404 included, fails the job.
+    """
+    request = F.format_string("car_data?session_key=%d&driver_number=%d", "session_key", "driver_number")
+    answers = settle(transport, roster.select(request.alias("request")), sleep)
+    if (error := failures(answers.replace(404, -404, "status"))) is not None:
+        raise DownloadStopped(error)
+    records = answers.select(F.explode(F.from_json("body", "array<map<string,string>>")).alias("r"))
+    names = ["session_key", "driver_number", *CHANNELS]
+    return records.select(*[F.col("r")[c].try_cast("bigint").alias(c) for c in names], F.col("r")["date"].alias("date"))
 
-# ---------------------------------------------------------------------------
-# Catalog data source
 
 CATALOG_SCHEMAS = {
     "meetings": "meeting_key bigint, year bigint, country_name string, meeting_name string, "
@@ -232,140 +207,66 @@ CATALOG_SCHEMAS = {
 }
 
 
-class CatalogPartition(InputPartition):
-    def __init__(self, params: dict):
-        super().__init__(params)
-        self.params = params
-
-
-class TimingCatalogReader(DataSourceReader):
-    def __init__(self, options: dict, schema):
-        self.options = options
-        self.schema = schema
-        self.endpoint = options["endpoint"]
-        self.base_url = options.get("base_url", "")
-        self.fields = [f.name for f in schema.fields]
-        self.types = {f.name: f.dataType.simpleString() for f in schema.fields}
-        self.filters = {k: v for k, v in options.items() if k in self.fields}
-
-    def partitions(self):
-        # One request per value list entry: 'driver_number=1,44' asks twice.
-        keys = sorted(self.filters)
-        combos = [{}]
-        for k in keys:
-            combos = [dict(c, **{k: v}) for c in combos for v in str(self.filters[k]).split("|")]
-        return [CatalogPartition(c) for c in combos]
-
-    def read(self, partition):
-        url = f"{self.base_url.rstrip('/')}/{self.endpoint}"
-        if url.startswith("file:"):
-            url += ".json"
-        status, body = http_get(url, partition.params)
-        if status >= 400:
-            raise RuntimeError(f"{url}: HTTP {status}")
-        for rec in json.loads(body or "[]"):
-            if all(_matches(rec.get(k), v, self.types[k]) for k, v in partition.params.items()):
-                yield tuple(_typed(rec.get(f), self.types[f]) for f in self.fields)
-
-
-def _typed(v, t: str):
-    if v is None:
-        return None
-    if t == "bigint":
-        return int(v)
-    return v if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
-
-
-def _matches(value, wanted: str, t: str) -> bool:
-    if value is None:
-        return False
-    return int(value) == int(wanted) if t == "bigint" else str(value) == wanted
+def catalog_records(answers: DataFrame, endpoint: str) -> DataFrame:
+    """The meetings, sessions or drivers in some settled answers."""
+    fields = ", ".join(f.replace(" ", ": ", 1) for f in CATALOG_SCHEMAS[endpoint].split(", "))
+    return answers.where("status = 200").select(F.inline(F.from_json("body", f"array<struct<{fields}>>")))
 
 
 class TimingCatalogDataSource(DataSource):
     """``spark.read.format("timing_catalog")``: meetings, sessions or drivers of the timing service.
 
-    Options: ``endpoint`` (meetings, sessions or drivers), ``base_url``, and
-    equality filters named after columns (``year``, ``country_name``,
-    ``meeting_key``, ``session_key``...), sent as request parameters; a
-    value list ``a|b`` makes one request per value, each a partition.
+    Options: ``endpoint``, ``base_url``, and equality filters named after
+    columns, which are sent with the request. ``a|b`` asks for each value in
+    turn, with a pause between. ``get`` can be replaced in a subclass.
     """
 
+    get = staticmethod(http_get)
+
     @classmethod
-    def name(cls):
+    def name(cls) -> str:
         return "timing_catalog"
 
-    def schema(self):
+    def schema(self) -> str:
         return CATALOG_SCHEMAS[self.options["endpoint"]]
 
     def reader(self, schema):
-        return TimingCatalogReader(dict(self.options), schema)
+        return TimingCatalogReader(dict(self.options), schema, self.get)
 
 
-def register_catalog_source(spark: SparkSession) -> None:
-    ship_package(spark)
-    spark.dataSource.register(TimingCatalogDataSource)
-
-
-def read_catalog(spark: SparkSession, base_url: str, endpoint: str, **filters) -> DataFrame:
-    """One catalog endpoint as a DataFrame, with equality filters pushed into the requests."""
-    register_catalog_source(spark)
-    r = spark.read.format("timing_catalog").option("endpoint", endpoint).option("base_url", base_url)
-    for k, v in filters.items():
-        r = r.option(k, "|".join(str(x) for x in v) if isinstance(v, (list, tuple)) else str(v))
-    return r.load()
-
-
-SESSION_STAGED_SCHEMA = "session_key bigint, driver_number bigint, status int, body string"
+class TimingCatalogReader(DataSourceReader):
+    def __init__(self, options: dict, schema, get):
+        self.endpoint, self.base_url, self.get = options["endpoint"], options.get("base_url", ""), get
+        self.types = {f.name: f.dataType.simpleString() for f in schema.fields}
+        self.filters = [(k, str(options[k]).split("|")) for k in self.types if k in options]
 
+    def partitions(self):
+        return [InputPartition(0)]
 
-def stage_session_samples(
-    spark: SparkSession,
-    base_url: str,
-    roster: DataFrame,
-    parallelism: int = 4,
-    transport: Transport | None = None,
-    folder: str | None = None,
+    def read(self, partition):
+        requests = [""]
+        for name, values in self.filters:
+            requests = [f"{r}&{name}={v}" for r in requests for v in values]
+        for i, filters in enumerate(requests):
+            if i:
+                time.sleep(PAUSE_AFTER_SUCCESS_S)
+            status, body = self.get(request_url(self.base_url, f"{self.endpoint}?{filters[1:]}" if filters else self.endpoint))
+            if status not in SETTLED:
+                raise DownloadStopped(f"{self.endpoint}{filters}: HTTP {status}")
+            for record in json.loads(body) if status == 200 else []:
+                yield tuple(
+                    None if record.get(n) is None else int(record[n]) if t == "bigint" else str(record[n])
+                    for n, t in self.types.items()
+                )
+
+
+def read_catalog(
+    spark: SparkSession, base_url: str, endpoint: str, source: type[DataSource] = TimingCatalogDataSource, **filters
 ) -> DataFrame:
-    """Fetch all samples of each (session_key, driver_number) of ``roster`` in one request each, and stage the bodies.
-
-    Whole-session requests have no retry rules: any error status, 404
-    included, fails the job (nothing is staged for a failed job).
-    """
-    folder = folder or fresh_folder(spark, "staged_sessions")
+    """One catalog endpoint as a DataFrame, with equality filters pushed into the requests."""
     ship_package(spark)
-
-    def fetch_partition(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        get = transport or http_get
-        for batch in batches:
-            out = {"session_key": [], "driver_number": [], "status": [], "body": []}
-            for t in batch.to_pylist():
-                params = {"session_key": t["session_key"], "driver_number": t["driver_number"]}
-                url = car_data_url(base_url, t["session_key"], t["driver_number"])
-                status, body = get(url, params)
-                if status >= 400:
-                    raise RuntimeError(f"{url} {params}: HTTP {status}")
-                out["session_key"].append(t["session_key"])
-                out["driver_number"].append(t["driver_number"])
-                out["status"].append(status)
-                out["body"].append(body)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [("session_key", pa.int64()), ("driver_number", pa.int64()), ("status", pa.int32()), ("body", pa.string())]
-                ),
-            )
-
-    pairs = roster.select("session_key", "driver_number").distinct()
-    pairs.repartition(max(1, int(parallelism))).mapInArrow(fetch_partition, SESSION_STAGED_SCHEMA).write.mode(
-        "overwrite"
-    ).parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def session_records(staged: DataFrame) -> DataFrame:
-    """Staged whole-session bodies -> one row per record (session_key, driver_number, date text, channels)."""
-    recs = staged.select("session_key", "driver_number", F.explode(F.from_json("body", RESPONSE_SCHEMA)).alias("r"))
-    return recs.select("session_key", "driver_number", F.col("r.date").alias("date"), *[F.col(f"r.{c}").alias(c) for c in CHANNELS])
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name()).option("endpoint", endpoint).option("base_url", base_url)
+    for name, value in filters.items():
+        reader = reader.option(name, "|".join(map(str, value)) if isinstance(value, list) else str(value))
+    return reader.load()

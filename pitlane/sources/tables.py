@@ -2,8 +2,10 @@
 
 A data set is a folder holding one Parquet file (or folder) per table:
 ``meetings``, ``sessions``, ``drivers`` (the catalog), ``car_samples`` (the
-sensor records), ``fetch_log`` (the downloader's request log),
-``chunk_files`` (the listing of the chunk-file store) and ``chunk_lines``
+sensor records), ``laps`` (lap and sector times), ``fetch_log`` (the
+downloader's request log), ``service_replies`` (recorded answers of the
+service), ``chunk_files`` (the listing of the chunk-file store),
+``chunk_files_stopped`` (the same after a stopped run) and ``chunk_lines``
 (the raw lines of stored chunk files).
 """
 
@@ -12,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 CATALOG_TABLES = ("meetings", "sessions", "drivers")
-TELEMETRY_TABLES = CATALOG_TABLES + ("car_samples", "fetch_log", "chunk_files", "chunk_lines")
+TELEMETRY_TABLES = CATALOG_TABLES + (
+    "car_samples",
+    "laps",
+    "fetch_log",
+    "service_replies",
+    "chunk_files",
+    "chunk_files_stopped",
+    "chunk_lines",
+)
 
 # Sensor channels of a car sample, in the order the service sends them.
 CHANNELS = ("speed", "rpm", "throttle", "brake", "gear", "drs")

@@ -15,7 +15,10 @@ TABLES = (
     "car_samples",
     "fetch_log",
     "chunk_files",
+    "chunk_files_stopped",
     "chunk_lines",
+    "service_replies",
+    "laps",
 )
 
 

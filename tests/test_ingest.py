@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.operators import catalog as cat
-from pitlane.operators.ingest import TableSampleSource, catalog_rows, run_ingest
+from pitlane.operators.chunks import race_tasks
+from pitlane.operators.ingest import TableSampleSource, adopt_listing, catalog_rows, run_ingest
 from pitlane.plans import ingest
 from pitlane.sources.chunk_store import ChunkStore
+from pitlane.sources.remote import DownloadStopped, Fetched
 from pitlane.sources.tables import Tables
 from tests.helpers import assert_same, duck, spark_rows
 
@@ -60,11 +62,9 @@ def test_failure_between_data_and_manifest_stores_each_row_once(spark, sf_small,
     src = TableSampleSource(t.car_samples)
     reqs = _requests(t)
     # A run that wrote its data but died before its manifest rows: written, never recorded.
-    from pitlane.operators.chunks import race_tasks
-
     tasks = race_tasks(t.meetings, t.sessions, t.drivers, reqs)
     attrs = tasks.select("session_key", "driver_number", "chunk_number", "year", "meeting_slug", "name_acronym")
-    store.write_samples(src.fetch(tasks).join(attrs, ["session_key", "driver_number", "chunk_number"]), "crashed-run")
+    store.write_samples(src.fetch(tasks).rows.join(attrs, ["session_key", "driver_number", "chunk_number"]), "crashed-run")
     assert store.samples().count() == 0
     run_ingest(store, t.meetings, t.sessions, t.drivers, reqs, src)
     clean = ChunkStore(spark, scratch_dir + "/clean")
@@ -72,16 +72,33 @@ def test_failure_between_data_and_manifest_stores_each_row_once(spark, sf_small,
     assert spark_rows(store.samples().drop("run_id")) == spark_rows(clean.samples().drop("run_id"))
 
 
-def test_resumed_run_equals_uninterrupted(spark, sf_small, scratch_dir):
+class StopsEarly(TableSampleSource):
+    """Fails after some batches, or finishes only the even chunks of one (made up for the tests)."""
+
+    def __init__(self, samples, batches, half=False):
+        super().__init__(samples)
+        self.batches, self.half = batches, half
+
+    def fetch(self, tasks):
+        self.batches -= 1
+        if self.batches >= 0:
+            return super().fetch(tasks)
+        kept = tasks.where("chunk_number % 2 = 0") if self.half else tasks.limit(0)
+        self.half = False
+        return Fetched(super().fetch(kept).rows, kept, "service unavailable")
+
+
+@pytest.mark.parametrize("batches,half", [(1, False), (0, True)])
+def test_resumed_run_equals_uninterrupted(spark, sf_small, scratch_dir, batches, half):
     t = Tables(spark, sf_small)
     src = TableSampleSource(t.car_samples)
     reqs = _requests(t)
     partial = ChunkStore(spark, scratch_dir + "/partial")
-    # Stop after the first of several batches, then resume.
-    run_ingest(partial, t.meetings, t.sessions, t.drivers, reqs, src, batch_tasks=40, max_batches=1)
+    with pytest.raises(DownloadStopped):
+        run_ingest(partial, t.meetings, t.sessions, t.drivers, reqs, StopsEarly(t.car_samples, batches, half), batch_tasks=150)
     n_first = partial.manifest().count()
-    assert 0 < n_first < 200
-    run_ingest(partial, t.meetings, t.sessions, t.drivers, reqs, src, batch_tasks=40)
+    run_ingest(partial, t.meetings, t.sessions, t.drivers, reqs, src)
+    assert 0 < n_first < partial.manifest().count()
     whole = ChunkStore(spark, scratch_dir + "/whole")
     run_ingest(whole, t.meetings, t.sessions, t.drivers, reqs, src)
     assert spark_rows(partial.samples().drop("run_id")) == spark_rows(whole.samples().drop("run_id"))
@@ -89,6 +106,35 @@ def test_resumed_run_equals_uninterrupted(spark, sf_small, scratch_dir):
     assert spark_rows(partial.manifest().select(*key)) == spark_rows(whole.manifest().select(*key))
 
 
+def test_store_with_adopted_chunks_equals_uninterrupted(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    src, reqs = TableSampleSource(t.car_samples), _requests(t)
+    adopted, whole = ChunkStore(spark, scratch_dir + "/adopted"), ChunkStore(spark, scratch_dir + "/whole")
+    tasks = race_tasks(t.meetings, t.sessions, t.drivers, reqs)
+    n = adopt_listing(adopted, tasks, tasks.where("chunk_number % 2 = 0").select("path"), src)
+    rounds = ingest.ingest_until_complete_rounds(adopted, t, reqs, src)
+    assert n > 0 and rounds == [tasks.count() - n]
+    run_ingest(whole, t.meetings, t.sessions, t.drivers, reqs, src)
+    assert spark_rows(adopted.samples().drop("run_id")) == spark_rows(whole.samples().drop("run_id"))
+
+
+def test_rounds_end_when_nothing_more_is_fetched(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    with pytest.raises(DownloadStopped):
+        ingest.ingest_until_complete_rounds(
+            ChunkStore(spark, scratch_dir), t, _requests(t), StopsEarly(t.car_samples, 0, half=True)
+        )
+
+
+def test_two_races_with_one_slug_keep_their_catalog_rows(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store = ChunkStore(spark, scratch_dir)
+    rows = catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.drivers)
+    store.write_catalog(rows)
+    store.write_catalog(rows.withColumn("meeting_key", F.col("meeting_key") + 5000))
+    assert store.catalog().count() == 2 * rows.count()
+
+
 def test_catalog_overwrite_touches_only_written_races(spark, sf_small, scratch_dir):
     t = Tables(spark, sf_small)
     store = ChunkStore(spark, scratch_dir)

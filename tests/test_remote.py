@@ -1,104 +1,112 @@
-"""Status rules of chunk requests, on a scripted transport with an injected sleep (no network, no waits)."""
+"""Rounds of requests against scripted services (no network; records are made up for the tests)."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import urllib.parse
+
 import pytest
 
-from pitlane.sources.remote import RateLimited, fetch_with_rules
+from pitlane.sources.remote import (
+    DownloadStopped,
+    HttpTransport,
+    RemoteSampleSource,
+    failures,
+    request_url,
+    session_samples,
+    settle,
+)
 
 
 class Scripted:
-    """Answers requests with a fixed list of statuses (bodies made up for the test)."""
-
-    def __init__(self, statuses):
-        self.statuses = list(statuses)
-        self.calls = 0
-
-    def __call__(self, url, params):
-        status = self.statuses[self.calls]
-        self.calls += 1
-        return status, '[{"speed": 100}]' if status == 200 else ""
-
+    """Answers each request with its statuses in turn, the last one from then on."""
 
-def run(statuses):
-    get, sleeps = Scripted(statuses), []
-    try:
-        out = fetch_with_rules(get, "https://service.invalid/car_data", {"session_key": 1}, sleeps.append)
-    except Exception as e:
-        return e, sleeps, get.calls
-    return out, sleeps, get.calls
+    def __init__(self, spark, statuses, body="[]"):
+        self.spark, self.statuses, self.body, self.rounds = spark, statuses, body, []
 
+    def send(self, requests):
+        asked = sorted(r["request"] for r in requests.collect())
+        self.rounds.append(asked)
+        before = [sum(r in done for done in self.rounds[:-1]) for r in asked]
+        status = [self.statuses[r][min(n, len(self.statuses[r]) - 1)] for r, n in zip(asked, before, strict=True)]
+        rows = [(r, s, self.body if s == 200 else "") for r, s in zip(asked, status, strict=True)]
+        return self.spark.createDataFrame(rows, "request string, status int, body string")
 
-def test_404_is_an_empty_chunk_without_pause():
-    (status, body, attempts, waited), sleeps, calls = run([404])
-    assert (status, body, attempts, waited, sleeps, calls) == (404, "[]", 1, 0.0, [], 1)
 
+def ask(spark, statuses):
+    service, waits = Scripted(spark, statuses), []
+    requests = spark.createDataFrame([(r,) for r in statuses for _ in range(2)], "request string")
+    answers = settle(service, requests, waits.append)
+    return {r["request"]: r["status"] for r in answers.collect()}, waits, service.rounds, failures(answers)
 
-def test_rate_limit_backs_off_then_succeeds():
-    (status, body, attempts, waited), sleeps, calls = run([429, 429, 200])
-    assert status == 200 and body.startswith("[")
-    assert sleeps == [1.0, 2.0, 1.0] and attempts == 3 and waited == 4.0
 
+def test_only_refused_requests_are_asked_again(spark):
+    statuses = {"a": [200], "b": [429, 429, 200], "c": [404], "d": [500, 200]}
+    got, waits, rounds, error = ask(spark, statuses)
+    assert got == {"a": 200, "b": 200, "c": 404, "d": 500}
+    assert waits == [1.0, 2.0] and rounds == [["a", "b", "c", "d"], ["b"], ["b"]]
+    assert error == "1 requests failed, first d: 500"
 
-def test_seven_rate_limits_give_up_after_the_last_wait():
-    err, sleeps, calls = run([429] * 7)
-    assert isinstance(err, RateLimited)
-    assert sleeps == [1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0] and calls == 7
 
+def test_seven_refusals_end_a_request(spark):
+    got, waits, rounds, error = ask(spark, {"a": [429], "b": [200]})
+    assert got == {"a": 429, "b": 200} and len(rounds) == 7 and error is not None
+    assert waits == [1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0]
 
-def test_server_error_fails_at_once():
-    err, sleeps, calls = run([500, 200])
-    assert isinstance(err, RuntimeError) and not isinstance(err, RateLimited)
-    assert sleeps == [] and calls == 1
 
+def test_urls_parse_back_to_the_request():
+    url = request_url("https://service.invalid/v1/", "car_data?session_key=1&date>=2025-07-20T13:01:42+00:00&name=A & B")
+    parts = urllib.parse.urlsplit(url)
+    assert parts.path == "/v1/car_data"
+    assert urllib.parse.parse_qsl(parts.query) == [
+        ("session_key", "1"), ("date>", "2025-07-20T13:01:42+00:00"), ("name", "A & B"),
+    ]
 
-@pytest.mark.parametrize("status", [400, 403, 503])
-def test_other_errors_are_not_retried(status):
-    err, sleeps, calls = run([status, 200])
-    assert isinstance(err, RuntimeError) and calls == 1
 
+def chunk_tasks(spark, n):
+    start, width = dt.datetime(2025, 7, 20, 13, 7), dt.timedelta(minutes=10)
+    rows = [(9018, 1, k, start + k * width, start + (k + 1) * width) for k in range(n)]
+    return spark.createDataFrame(
+        rows, "session_key long, driver_number long, chunk_number long, chunk_start timestamp, chunk_end timestamp"
+    )
 
-class FlakyService:
-    """Answers every chunk request with one 429, then a fixed body (records made up for the test)."""
 
-    def __init__(self):
-        self.seen = set()
+RECORDS = [
+    {"date": "2025-07-20T13:06:59.999999+00:00", "speed": 1},
+    {"date": "2025-07-20T13:07:00+00:00", "speed": 257.5, "tyre.temp": "hot", "drs": None},
+    {"date": "2025-07-20T15:16:59+02:00", "speed": 3},
+    {"date": "2025-07-20T13:17:00+00:00", "speed": 4},
+]
 
-    def __call__(self, url, params):
-        key = (params["session_key"], params["driver_number"], params["date>"])
-        if key not in self.seen:
-            self.seen.add(key)
-            return 429, ""
-        body = [
-            {"date": "2025-07-20T13:06:59.999999+00:00", "speed": 1, "extra": "x"},
-            {"date": "2025-07-20T13:07:00+00:00", "speed": 2},
-            {"date": "2025-07-20T15:16:59+02:00", "speed": 3},
-            {"date": "2025-07-20T13:17:00+00:00", "speed": 4},
-        ]
-        import json
 
-        return 200, json.dumps(body)
+def scripted_get(url):
+    return (500, "") if "13%3A27" in url.partition("%3C")[0] else (200, json.dumps(RECORDS))
 
 
-def no_sleep(seconds):
+def no_wait(seconds):
     return None
 
 
-def test_remote_source_applies_rules_on_executors_and_cuts_chunks(spark):
-    import datetime as dt
-
-    from pitlane.sources.remote import RemoteSampleSource, records_of
-
-    t0 = dt.datetime(2025, 7, 20, 13, 7)
-    tasks = spark.createDataFrame(
-        [(9018, 1, 0, t0, t0 + dt.timedelta(minutes=10)), (9018, 44, 0, t0, t0 + dt.timedelta(minutes=10))],
-        "session_key long, driver_number long, chunk_number long, chunk_start timestamp, chunk_end timestamp",
-    )
-    src = RemoteSampleSource(spark, "https://service.invalid/v1", parallelism=2, transport=FlakyService(), sleep=no_sleep)
-    staged = src.stage(tasks)
-    rows = staged.collect()
-    assert len(rows) == 2 and all(r["status"] == 200 and r["attempts"] == 2 for r in rows)
-    assert all('"extra"' in r["body"] for r in rows)
-    got = sorted((r["driver_number"], r["speed"]) for r in records_of(staged).collect())
-    # Half-open chunks: the sample at the start is in, the one at the end is out.
-    assert got == [(1, 2), (1, 3), (44, 2), (44, 3)]
+def test_finished_chunks_survive_a_failed_one(spark):
+    transport = HttpTransport("https://service.invalid", 2, scripted_get, no_wait)
+    fetched = RemoteSampleSource(transport, whole=True, sleep=no_wait).fetch(chunk_tasks(spark, 5))
+    assert sorted(r["chunk_number"] for r in fetched.finished.collect()) == [0, 1, 3, 4]
+    assert "500" in fetched.error
+    first = [r for r in fetched.rows.collect() if r["chunk_number"] == 0]
+    values = sorted([tuple(f) for f in r["fields"]] for r in first)
+    assert values == [
+        [("date", "2025-07-20T13:07:00+00:00"), ("drs", None), ("speed", "257.5"), ("tyre.temp", "hot")],
+        [("date", "2025-07-20T15:16:59+02:00"), ("speed", "3")],
+    ]
+    channels = RemoteSampleSource(transport, sleep=no_wait).fetch(chunk_tasks(spark, 1)).rows.collect()
+    assert sorted((r["speed"] is None, r["speed"]) for r in channels) == [(False, 3), (True, None)]
+
+
+def test_whole_sessions(spark):
+    request = "car_data?session_key=9018&driver_number=1"
+    roster = spark.createDataFrame([(9018, 1)], "session_key long, driver_number long")
+    got = session_samples(Scripted(spark, {request: [200]}, json.dumps(RECORDS)), roster, no_wait)
+    assert got.count() == len(RECORDS)
+    with pytest.raises(DownloadStopped):
+        session_samples(Scripted(spark, {request: [404]}), roster, no_wait)
