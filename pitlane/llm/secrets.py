@@ -97,13 +97,13 @@ def label_by_format(findings: DataFrame) -> DataFrame:
     """Label the findings whose format leaves no doubt, and leave out all others.
 
     Keys with an issuer's prefix, and mixed values assigned to the name of a
-    credential, are secrets (1). Plain words and plain numbers are not (0).
+    credential, are secrets (1). Plain words, also in capitals, and plain numbers are not (0).
     """
     value = F.col("value")
     issued = value.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[bap]-|^sk_live_[A-Za-z0-9]{16,}$")
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
     named = F.col("before").rlike(rf"(?<![a-z])({CREDENTIAL_WORDS})\s*[=:]\s*[\"']?\s*$")
-    plain = value.rlike("^[A-Za-z]?[a-z]+$|^[0-9]+$|^[-_/+]+$")
+    plain = value.rlike("^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9]+$|^[-_/+]+$")
     label = F.when(issued | (mixed & named), 1.0).when(plain, 0.0)
     return findings.withColumn("label", label).where("label is not null")
 

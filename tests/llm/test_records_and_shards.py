@@ -157,6 +157,7 @@ def made_up_findings(n: int, seed: int) -> list[tuple]:
     for i in range(n):
         token = "".join(rnd.choice("0123456789abcdef") for _ in range(rnd.choice([18, 32, 40])))
         number, word = "".join(rnd.choice("0123456789") for _ in range(16)), "".join(rnd.choice("aeioutnrs") for _ in range(19))
+        word = word.upper() if i % 8 == 3 else word
         kind = i % 4
         text = [f"set password={token} now", f'token = "{token}" is it', f"paid with {number} today", f"the {word} said"][kind]
         rows.append((i, f"some words {text} and more words", "src", float(kind < 2)))
