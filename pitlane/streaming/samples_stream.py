@@ -82,23 +82,27 @@ def start_chunk_counts(
     minutes: int = CHUNK_MINUTES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running count of samples and distinct instants per car and session chunk."""
-    per_instant = (
-        _chunked(stream, sessions, minutes)
-        .groupBy("session_key", "driver_number", "chunk_number", "instant")
-        .agg(F.count("*").alias("n"))
-    )
-    w = per_instant.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _upsert_by_batch(out_path)
-    )
+    """Start the running count of samples and distinct instants per car and session chunk.
+
+    The stream keeps no state: each batch writes its own counts by instant,
+    and reading adds them up. Late rows count whenever they arrive, and a
+    batch that runs again replaces its folder.
+    """
+    write = _upsert_by_batch(out_path)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("session_key", "driver_number", "chunk_number", "instant").agg(F.count("*").alias("n")), batch_id)
+
+    rows = _chunked(stream, sessions, minutes).select("session_key", "driver_number", "chunk_number", "instant")
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_batch)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def read_chunk_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Current chunk counts: n_records (repeats counted) and n_distinct_instants per chunk."""
     u = spark.read.parquet(out_path)
-    latest = u.groupBy("session_key", "driver_number", "chunk_number", "instant").agg(F.max("n").alias("n"))
-    return latest.groupBy("session_key", "driver_number", "chunk_number").agg(
+    instants = u.groupBy("session_key", "driver_number", "chunk_number", "instant").agg(F.sum("n").alias("n"))
+    return instants.groupBy("session_key", "driver_number", "chunk_number").agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count("*").alias("n_distinct_instants")
     )
 
