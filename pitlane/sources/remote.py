@@ -114,6 +114,25 @@ def settle(transport, requests: DataFrame, sleep: Callable[[float], None] = time
     return answers.where((F.col("status") != 429) | (F.col("refusals") == MAX_REFUSALS - 1)).drop("refusals")
 
 
+def settle_over_runs(
+    transport, requests: DataFrame, sleep: Callable[[float], None] = time.sleep, idle_runs: int = 3
+) -> DataFrame:
+    """The settled answers (request, status, body), asking for failed ones again in further runs.
+
+    After ``idle_runs`` runs in a row that settled nothing more, the rest is left out.
+    """
+    settled, waiting, idle = None, requests, 0
+    while idle < idle_runs:
+        answers = settle(transport, waiting, sleep)
+        done = answers.where(F.col("status").isin(*SETTLED))
+        settled = done if settled is None else settled.unionByName(done)
+        waiting = answers.where(~F.col("status").isin(*SETTLED)).select("request")
+        if waiting.isEmpty():
+            break
+        idle = idle + 1 if done.isEmpty() else 0
+    return settled
+
+
 def failures(answers: DataFrame) -> str | None:
     """What to report about requests that didn't settle, or None."""
     failed = answers.where(~F.col("status").isin(*SETTLED))
