@@ -215,26 +215,30 @@ def braking_zones(base: DataFrame) -> DataFrame:
 
     A run starts at a braking row whose previous row is not braking and ends
     at the next row that is not braking (or at its own last row when the
-    car sends nothing after it); a null brake value ends a run. Only the
-    run borders (start and end rows, a small share of the samples) are
-    paired, by their order within each car.
+    car sends nothing after it); a null brake value ends a run. Starts and
+    ends alternate, so a start that isn't an end itself ends at the border
+    after it. Borders are a small share of the samples.
     """
     n = with_neighbors(base.select(*CAR, "instant", "brake", "speed"), CAR, "instant", ["brake", "speed"])
     on = F.coalesce(F.col("brake") == BRAKE_ON, F.lit(False))
-    prev_on = F.coalesce(F.col("prev_brake") == BRAKE_ON, F.lit(False))
-    next_on = F.coalesce(F.col("next_brake") == BRAKE_ON, F.lit(False))
-    borders = n.where(on & (~prev_on | ~next_on))
-    w = Window.partitionBy(*CAR).orderBy("instant")
-    starts = borders.where(~prev_on).select(
-        *CAR, F.row_number().over(w).alias("k"), F.col("instant").alias("zone_start"), F.col("speed").alias("entry_speed")
-    )
-    ends = borders.where(~next_on).select(
+    starts = ~F.coalesce(F.col("prev_brake") == BRAKE_ON, F.lit(False))
+    ends = ~F.coalesce(F.col("next_brake") == BRAKE_ON, F.lit(False))
+    after = F.when(F.col("next_instant").isNotNull(), F.struct(F.col("next_instant").alias("at"), F.col("next_speed").alias("speed")))
+    borders = n.where(on & (starts | ends)).select(
         *CAR,
-        F.row_number().over(w).alias("k"),
-        F.coalesce(F.col("next_instant"), F.col("instant")).alias("zone_end"),
-        F.when(F.col("next_instant").isNotNull(), F.col("next_speed")).otherwise(F.col("speed")).alias("exit_speed"),
+        "instant",
+        "speed",
+        starts.alias("starts"),
+        F.when(ends, F.coalesce(after, F.struct(F.col("instant").alias("at"), "speed"))).alias("end"),
+    )
+    next_border = F.lead("end").over(Window.partitionBy(*CAR).orderBy("instant"))
+    z = borders.withColumn("end", F.coalesce("end", next_border)).where("starts").select(
+        *CAR,
+        F.col("instant").alias("zone_start"),
+        F.col("end.at").alias("zone_end"),
+        F.col("speed").alias("entry_speed"),
+        F.col("end.speed").alias("exit_speed"),
     )
-    z = starts.join(ends, [*CAR, "k"])
     return z.select(
         *CAR,
         "zone_start",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.operators.sizing import broadcast_if_small, local_if_small
+from pitlane.operators.sizing import broadcast_if_small
 
 CAR = ["session_key", "driver_number"]
 
@@ -41,10 +41,7 @@ def heavy_pairs(samples: DataFrame, min_share: float = 0.02) -> DataFrame:
     """(session, car) pairs holding at least ``min_share`` of all rows, with their row counts.
 
     Counts per pair are exact (a grouped count with map-side combining). The
-    pairs are far fewer than the rows: the pair counts are fetched once
-    (within a row bound) and both the total and the filter use them, so the
-    samples are scanned once.
+    total is a plain row count, which Parquet answers from its footers.
     """
-    counts, _ = local_if_small(samples.groupBy(*CAR).agg(F.count("*").alias("est_count")))
-    total = counts.agg(F.sum("est_count")).first()[0] or 0
-    return counts.where(F.col("est_count") >= F.lit(min_share * total)).select(*CAR, "est_count")
+    counts = samples.groupBy(*CAR).agg(F.count("*").alias("est_count"))
+    return counts.where(F.col("est_count") >= F.lit(min_share * samples.count()))

@@ -26,6 +26,9 @@ DRS_VALUES = (0, 1, 8, 10, 12, 14)  # 0/1/8 closed or eligible, 10/12/14 open
 DRS_OPEN_VALUES = (10, 12, 14)
 BRAKE_ON = 100
 
+#: How the clean table is spread over tasks and sorted.
+CLEAN_ORDER = ("meeting_key", "session_key", "driver_number", "instant")
+
 
 def with_instant(samples: DataFrame, text_col: str = "date", out: str = "instant", for_ranges: bool = False) -> DataFrame:
     """Add the sample instant parsed from its ISO-8601 text.
@@ -139,26 +142,26 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     """Distinct good rows, typed: the text time replaced by its instant.
 
     Two rows are the same when all columns match after the time is parsed,
-    so the same instant written with another offset is one row.
+    so the same instant written with another offset is one row. The rows come
+    range-partitioned on (meeting, session, car, instant): Spark samples the
+    keys and cuts equal-sized ranges, and equal rows share a range, so
+    removing repeats needs no further shuffle.
     """
     good = classify_samples(samples).where(F.col("reason").isNull())
     cols = ["session_key", "driver_number", "instant", *CHANNELS, "meeting_key"]
-    return good.select(*cols).distinct()
+    return good.select(*cols).repartitionByRange(*CLEAN_ORDER).distinct()
 
 
 def write_clean_samples(samples: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write the clean table (partitioned by meeting_key) and the quarantine of bad rows with their reason.
 
-    The clean rows are range-partitioned on (meeting, session, car, instant)
-    before the write: Spark samples the keys and cuts equal-sized ranges, so
-    a meeting holding a large share of the rows is split over many tasks
-    and files, each sorted by car and time.
+    A meeting holding a large share of the rows is split over many tasks and
+    files, each sorted by car and time.
     """
     quarantine_bad_samples(samples).write.mode("overwrite").parquet(quarantine_path)
-    clean = clean_samples(samples)
     (
-        clean.repartitionByRange("meeting_key", "session_key", "driver_number", "instant")
-        .sortWithinPartitions("meeting_key", "session_key", "driver_number", "instant")
+        clean_samples(samples)
+        .sortWithinPartitions(*CLEAN_ORDER)
         .write.mode("overwrite")
         .partitionBy("meeting_key")
         .parquet(clean_path)

@@ -6,9 +6,8 @@ such a window by car alone would put every sample of a busy car into one
 task. Here each car's timeline is cut into fixed time buckets first:
 
 * neighbours are found inside each (car, bucket) partition, and the first
-  and last rows of every bucket are fetched from a small per-bucket edge
-  table (one row per bucket), so rows at bucket borders still see their
-  true neighbours;
+  and last rows of every bucket form a small edge table (one row per
+  bucket), so rows at bucket borders still see their true neighbours;
 * a trailing window of width W <= bucket width sees, besides its own
   bucket, only the last W of the previous bucket, which is copied into
   the next bucket as context rows (a halo, made by exploding each row into
@@ -25,8 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.timestamps import to_micros
-from pitlane.operators.sizing import broadcast_if_small
-from pitlane.session import cut_lineage
 
 BUCKET_SECONDS = 60
 
@@ -48,64 +45,36 @@ def with_neighbors(
 
     The previous (next) row is the one of the same ``keys`` just before
     (after) in ``order_col`` order; ``order_col`` must be non-null and
-    unique within ``keys``. Null when there is no such row.
-
-    One window pass over (keys, bucket) finds neighbours inside buckets and
-    marks each bucket's first and last rows; the result is checkpointed.
-    Those border rows (two per bucket) form the edge table; a window over
-    it, partitioned by keys only, links each bucket to the previous and next
-    non-empty bucket, so gaps of any length are handled. The edge table is
-    broadcast to the rows after a size check (else joined by a shuffle).
-    Pass only the columns needed: all of them are checkpointed.
+    unique within ``keys``. Null when there is no such row. Null keys are
+    keys like any other.
+
+    Rows are shuffled once, by keys and bucket. Both the windows inside the
+    buckets and the edge table read that shuffle, as both use all columns of
+    ``df``: pass only the columns needed. A window over the edge table links
+    each bucket to the previous and next non-empty one, so gaps of any length
+    are handled; it holds one row per bucket, however many samples a car sent.
     """
-    keys = list(keys)
-    carried = [order_col, *[c for c in cols if c != order_col]]
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    row = F.struct(order_col, *others)
+    # One struct as the key: it is never null, so the join below adds no
+    # filter to one side only, which would keep the shuffle from being shared.
     b = "_pl_bucket"
-    x = df.withColumn(b, _bucket(order_col, bucket_seconds))
-    w = Window.partitionBy(*keys, b).orderBy(order_col)
-    x = x.withColumn("_pl_is_first", F.lag(order_col).over(w).isNull()).withColumn(
-        "_pl_is_last", F.lead(order_col).over(w).isNull()
-    )
-    for c in carried:
-        if prev:
-            x = x.withColumn(f"_pl_lag_{c}", F.lag(c).over(w))
-        if next_:
-            x = x.withColumn(f"_pl_lead_{c}", F.lead(c).over(w))
-    # Materialize the windowed rows once (reliable checkpoint in the shared
-    # checkpoint folder): both the rows and their bucket borders are read
-    # from it, so the input plan (scan, parse, de-duplication) runs once,
-    # and lost executors do not force it to run again.
-    x = cut_lineage(x)
-    row = F.struct(*carried)
-    edges = (
-        x.where(F.col("_pl_is_first") | F.col("_pl_is_last"))
-        .groupBy(*keys, b)
-        .agg(
-            F.max(F.when(F.col("_pl_is_first"), row)).alias("_pl_first"),
-            F.max(F.when(F.col("_pl_is_last"), row)).alias("_pl_last"),
-        )
-    )
-    wb = Window.partitionBy(*keys).orderBy(b)
-    edges = edges.select(
-        *keys,
-        b,
-        F.lag("_pl_last").over(wb).alias("_pl_prev_last"),
-        F.lead("_pl_first").over(wb).alias("_pl_next_first"),
-    )
-    # Two border rows per bucket: broadcast after the size check, else a shuffle join.
-    x = x.join(broadcast_if_small(edges), [*keys, b], "left")
-    out = []
+    x = df.withColumn(b, F.struct(*keys, _bucket(order_col, bucket_seconds).alias("_pl_number"))).repartition(b)
+    in_bucket = Window.partitionBy(b).orderBy(order_col)
+    buckets = Window.partitionBy(*[F.col(f"{b}.{k}") for k in keys]).orderBy(f"{b}._pl_number")
+    edges = x.groupBy(b).agg(F.min(row).alias("_pl_first"), F.max(row).alias("_pl_last"))
+    sides = []
     if prev:
-        out += [
-            F.when(F.col("_pl_is_first"), F.col(f"_pl_prev_last.{c}")).otherwise(F.col(f"_pl_lag_{c}")).alias(f"prev_{c}")
-            for c in carried
-        ]
+        x = x.withColumn("_pl_lag", F.lag(row).over(in_bucket))
+        edges = edges.withColumn("_pl_before", F.lag("_pl_last").over(buckets))
+        sides.append(("prev", F.coalesce("_pl_lag", "_pl_before")))
     if next_:
-        out += [
-            F.when(F.col("_pl_is_last"), F.col(f"_pl_next_first.{c}")).otherwise(F.col(f"_pl_lead_{c}")).alias(f"next_{c}")
-            for c in carried
-        ]
-    return x.select(*df.columns, *out)
+        x = x.withColumn("_pl_lead", F.lead(row).over(in_bucket))
+        edges = edges.withColumn("_pl_after", F.lead("_pl_first").over(buckets))
+        sides.append(("next", F.coalesce("_pl_lead", "_pl_after")))
+    joined = x.join(edges.drop("_pl_first", "_pl_last"), b, "left")
+    carried = dict.fromkeys([order_col, *cols])
+    return joined.select(*df.columns, *[near[c].alias(f"{side}_{c}") for side, near in sides for c in carried])
 
 
 def trailing_window(
