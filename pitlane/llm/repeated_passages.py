@@ -118,12 +118,15 @@ def remove_passages(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id"
     cuts = spans.groupBy(F.col("id").alias("cut_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")
     )
-    ends = F.concat(F.transform("cuts", lambda c: c["start"]), F.array(F.char_length(text)))
+    # Own columns travel in a struct, so none of them can clash with the spans'.
+    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    whole = F.col(f"row.`{text}`")
+    ends = F.concat(F.transform("cuts", lambda c: c["start"]), F.array(F.char_length(whole)))
     starts = F.concat(F.array(F.lit(0)), F.transform("cuts", lambda c: c["end"]))
-    kept = F.zip_with(starts, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a))
-    joined = docs.join(cuts, docs[id_column] == cuts["cut_id"], "left")
-    shortened = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(F.array_join(kept, ""))
-    return joined.select(*[shortened.alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])
+    kept = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+    joined = packed.join(cuts, F.col(f"row.`{id_column}`") == F.col("cut_id"), "left")
+    shortened = F.when(F.col("cuts").isNull(), whole).otherwise(F.array_join(kept, ""))
+    return joined.select(*[(shortened if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

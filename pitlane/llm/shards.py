@@ -74,6 +74,12 @@ def place(tree: Node, key: Column) -> Column:
     )
 
 
+def shard_key(id_column: str, text: str) -> Column:
+    """What decides a row's shard: its id, or its text where it has none."""
+    own_text = F.coalesce(F.col(text), F.lit(""))
+    return F.when(F.col(id_column).isNull(), F.xxhash64(own_text)).otherwise(F.xxhash64(id_column))
+
+
 def assign_shards(docs: DataFrame, tree: Node, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The id, shard and place of every document, without its text.
 
@@ -88,7 +94,7 @@ def assign_shards(docs: DataFrame, tree: Node, id_column: str = "doc_id", text:
         F.col(id_column).alias("id"),
         (F.octet_length(own_text) + 1).cast("bigint").alias("size"),
         F.crc32(own_text).alias("text_crc32"),
-        F.when(F.col(id_column).isNull(), F.xxhash64(own_text)).otherwise(F.xxhash64(id_column)).alias("key"),
+        shard_key(id_column, text).alias("key"),
     )
     placed = placed.withColumn("shard", place(tree, F.col("key")))
     placed = placed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(n_buckets)))
@@ -101,12 +107,19 @@ def assign_shards(docs: DataFrame, tree: Node, id_column: str = "doc_id", text:
     return numbered.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("first_slot") + F.col("n"))
 
 
-def write_shards(docs: DataFrame, tree: Node, path: str, files_per_shard: int, id_column: str = "doc_id") -> None:
-    """Write documents to one folder per shard, each shard by several tasks."""
-    key = F.xxhash64(id_column)
-    placed = docs.withColumn("shard", place(tree, key))
-    part = F.pmod(F.xxhash64(key), F.lit(files_per_shard))
-    placed.repartition("shard", part).write.partitionBy("shard").parquet(path)
+def write_shards(
+    docs: DataFrame, tree: Node, path: str, files_per_shard: int, id_column: str = "doc_id", text: str = "text"
+) -> None:
+    """Write documents to one folder per shard, as :func:`assign_shards` places them, each by several tasks.
+
+    The folders add the column ``shard``, so documents that have one of that name are refused.
+    """
+    if "shard" in map(str.lower, docs.columns):
+        raise ValueError("the documents already have a column named shard")
+    key = shard_key(id_column, text)
+    # Text and id choose the file, so that rows that repeat an id are spread too.
+    part = F.pmod(F.xxhash64(key, text), F.lit(files_per_shard))
+    docs.withColumn("shard", place(tree, key)).repartition("shard", part).write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

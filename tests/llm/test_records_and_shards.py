@@ -88,6 +88,19 @@ def test_shards(spark, monkeypatch):
     assert shards.assign_shards(docs.limit(0), tree).count() == 0
 
 
+def test_written_shards_equal_the_assigned_ones(spark, scratch_dir):
+    rows = [(i if i % 5 else None, f"text {i}", i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key bigint")
+    tree = shards.balanced_tree()
+    shards.write_shards(docs, tree, scratch_dir + "/shards", files_per_shard=2)
+    written = spark.read.parquet(scratch_dir + "/shards")
+    assert written.drop("shard").exceptAll(docs).isEmpty() and written.count() == len(rows)
+    count = lambda df: {r["shard"]: r["count"] for r in df.groupBy("shard").count().collect()}
+    assert count(written) == count(shards.assign_shards(docs, tree))
+    with pytest.raises(ValueError, match="shard"):
+        shards.write_shards(written, tree, scratch_dir + "/again", files_per_shard=2)
+
+
 def test_weights_move_rows_only_into_the_subtree_that_grew(spark):
     leaf = lambda s, w=1.0: shards.Node(f"shard {s}", shard=s, own_weight=w)
     tree = lambda w: shards.Node("root", (shards.Node("a", (leaf(0), leaf(1))), shards.Node("b", (leaf(2, w), leaf(3)))))
@@ -115,7 +128,7 @@ def test_repeated_passages(spark):
         (5, "The wind turned twice before the first bell rang. Other things are new here today.", "clash"),
         (6, None, None), (7, "", "clash"), (None, PASSAGE, "clash"), (8, "word " * 3000, "clash"),
     ]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, start string").repartition(3)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, cuts string").repartition(3)
     spans = repeated_passages.repeated_passages(docs)
     found = {(r["id"], r["start"], r["end"]): r["kept_in"] for r in spans.collect()}
     texts = {r[0]: r[1] for r in rows}
