@@ -1,10 +1,13 @@
-"""Substring deduplication by hashing the units of lines and paragraphs.
-
-Texts are cut into units: lines, and the sentences of longer lines, so that a
-passage pasted into the middle of a paragraph is found as well. Units are
-normalised to lower-case words and hashed; equal digests are grouped over all
-documents. The occurrence in the document with the smallest id stays, and the
-others are reported as spans of their original text.
+"""Substring deduplication: every run of words that an earlier document already has, to the exact word.
+
+A passage is repeated where a window of ``MIN_PASSAGE_WORDS`` words occurs
+earlier, wherever in a sentence it starts. Comparing all windows of all texts
+would take a row per word. So each window is first represented by the
+smallest hash of the short word groups in it: equal windows have equal ones,
+and neighbours mostly share theirs. Only windows whose representative is
+found at two places are then compared. The occurrence in the document with
+the smallest id stays, and the others are reported as spans of their original
+text.
 """
 
 from __future__ import annotations
@@ -16,101 +19,162 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.llm.text_blocks import ALPHANUMERIC, NOT_SPACE, Texts, blocks, hash_spans, texts_of, words_of
+from pitlane.llm.text_blocks import ALPHANUMERIC, Texts, Words, blocks, mix, texts_of, words_of
 from pitlane.session import ship_package
 
-#: Units of fewer words are passed over: they neither make nor break a repeated passage.
-MIN_UNIT_WORDS = 4
 #: Words in a row that must repeat before they are removed.
 MIN_PASSAGE_WORDS = 25
+#: Words of the groups that represent a window.
+GROUP_WORDS = 8
+#: Fewer words said over and over are one long run, not a passage and its copies.
+MIN_PERIOD_WORDS = 4
+#: The representatives found twice are marked in two to the power of so many bits. Where
+#: two share a bit, some windows are compared in vain.
+FILTER_BITS = 27
+
+
+def passage_windows(texts: Texts, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and the first word, digest and representative of every window of ``size`` words."""
+    words = words_of(texts, ALPHANUMERIC, lower=True, characters=True)
+    group = min(GROUP_WORDS, size)
+    at, hashes = words.windows(group)
+    least = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
+    least[at] = hashes
+    reach, wanted = 1, size - group + 1
+    while reach < wanted:
+        step = min(reach, wanted - reach)
+        least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
+        reach += step
+    first, digest = words.windows(size)
+    return words, first, digest, mix(least[first])
+
+
+def representatives(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different representatives of each text, and 2 for those found at several places in it, else 1."""
+    words, first, _, key = passage_windows(texts, size)
+    text = words.text[first]
+    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)])
+    # One place serves no more windows than there are groups in a window.
+    long = np.diff(np.append(new, len(key))) > size - min(GROUP_WORDS, size) + 1
+    _, at, run = np.unique(mix(key[new] + text[new].astype(np.uint64)), return_index=True, return_inverse=True)
+    places = np.bincount(run, weights=1 + long, minlength=len(at))
+    return key[new][at], np.minimum(places, 2).astype(np.int8)
+
+
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
 
-_SENTENCE_END = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
-
-
-def text_units(texts: Texts) -> dict[str, np.ndarray]:
-    """The units of each text: its number, place in the text, character span, words and digest."""
-    data = texts.data
-    words = words_of(texts, ALPHANUMERIC, lower=True)
-    before_space = np.append(~NOT_SPACE[data[1:]], True)[: len(data)]
-    breaks = np.flatnonzero((data == 0x0A) | (_SENTENCE_END[data] & before_space))
-    sentence = np.searchsorted(breaks, words.start)
-    opens = np.ones(len(words), bool)
-    opens[1:] = (sentence[1:] != sentence[:-1]) | (words.text[1:] != words.text[:-1])
-    first = np.flatnonzero(opens)
-    last = np.append(first[1:], len(words))
-    long_enough = last - first >= MIN_UNIT_WORDS
-    first, last = first[long_enough], last[long_enough]
+
+def candidate_windows(texts: Texts, size: int, marked: np.ndarray) -> dict[str, np.ndarray]:
+    """Windows with a marked representative: their text, first word, number of words, character span and digest.
+
+    Few words said over and over make equal windows in a row, which are joined
+    into one. ``again`` is set where the same text has the window before,
+    without overlap.
+    """
+    words, first, digest, key = passage_windows(texts, size)
+    place, bit = _slots(key)
+    chosen = (marked[place] >> bit) & np.uint64(1) == 1
+    first, digest = first[chosen], digest[chosen]
     text = words.text[first]
-    as_bytes = words.hashes.view(np.uint8)
-    digest = [hash_spans(as_bytes, 8 * first, 8 * last, seed) for seed in (1, 2)]
-    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80, dtype=np.int64))
+    order = np.lexsort((first, digest, text))
+    same = np.zeros(len(first), bool)
+    same[1:] = (digest[order[1:]] == digest[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    ordered = first[order]
+    earliest = ordered[np.maximum.accumulate(np.where(same, 0, np.arange(len(first))))]
+    period = np.diff(ordered, prepend=0)
+    opens = np.flatnonzero(~same | (period >= MIN_PERIOD_WORDS))
+    end = ordered[np.append(opens[1:], len(first))[: len(opens)] - 1] + size
+    again = (same & (ordered - earliest >= size))[opens]
+    first, text, digest = ordered[opens], text[order][opens], digest[order][opens]
+    characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80, dtype=np.int64))
     origin = characters[texts.bounds[text]]
-    # Units that the same text had before stay out of the global grouping.
-    keys = np.stack([text.astype(np.uint64), digest[0], digest[1]], 1)
-    order = np.lexsort((np.arange(len(text)), digest[1], digest[0], text))
-    again = np.zeros(len(text), bool)
-    again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]).all(axis=1)
     return {
         "text": text,
-        "unit": np.arange(len(text)) - np.searchsorted(text, text),
+        "word": first - words.first[text],
+        "n_words": end - first,
         "start": characters[words.start[first]] - origin,
-        "end": characters[words.end[last - 1]] - origin,
-        "n_words": last - first,
-        "digest_a": digest[0].view(np.int64),
-        "digest_b": digest[1].view(np.int64),
+        "end": characters[words.end[end - 1]] - origin,
+        "digest": digest.view(np.int64),
         "again": again,
     }
 
 
-def _units(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """All units with the id of their document."""
+def _marked(source: DataFrame, size: int) -> np.ndarray:
+    """Bits of the representatives that are found at two places or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
-            found = text_units(texts_of(part.column("text")))
-            ids = part.column("id").take(pa.array(found.pop("text")))
-            narrow = {"unit": pa.int32(), "start": pa.int32(), "end": pa.int32(), "n_words": pa.int32()}
-            yield pa.record_batch(
-                [ids, *[pa.array(v, narrow.get(k)) for k, v in found.items()]], ["id", *found]
-            )
+            keys, places = representatives(texts_of(part.column("text")), size)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(places)], ["key", "places"])
+
+    found = source.select("text").mapInArrow(run, "key bigint, places tinyint")
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = (
+        found.groupBy("key").agg(F.sum("places").alias("places")).where("places > 1")
+        .groupBy(F.shiftright(slot, 6).alias("place"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63))")).alias("bits"))
+        .toArrow()
+    )
+    marked = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    marked[bits.column("place").to_numpy()] = bits.column("bits").to_numpy().view(np.uint64)
+    return marked
+
 
-    ship_package(docs.sparkSession)
+def _windows(docs: DataFrame, id_column: str, text: str, size: int) -> DataFrame:
+    """All windows that may be repeated, with the id of their document."""
+    spark = docs.sparkSession
+    ship_package(spark)
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    sent = spark.sparkContext.broadcast(_marked(source, size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in blocks(batches, "text"):
+            found = candidate_windows(texts_of(part.column("text")), size, sent.value)
+            ids = part.column("id").take(pa.array(found.pop("text")))
+            narrow = {"word": pa.int32(), "n_words": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+            yield pa.record_batch([ids, *[pa.array(v, narrow.get(k)) for k, v in found.items()]], ["id", *found])
+
     kind = source.schema["id"].dataType.simpleString()
-    fields = "unit int, start int, end int, n_words int, digest_a bigint, digest_b bigint, again boolean"
-    return source.mapInArrow(run, f"id {kind}, {fields}")
+    return source.mapInArrow(run, f"id {kind}, word int, n_words int, start int, end int, digest bigint, again boolean")
 
 
 def repeated_passages(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = MIN_PASSAGE_WORDS
 ) -> DataFrame:
-    """Spans (id, start, end) to remove, as all their units occur earlier; ``kept_in`` has the first document.
-
-    ``start`` and ``end`` count characters of the original text from 0. A
-    unit's earliest occurrence is in the document with the smallest id, there
-    at its first place. Rows that share an id count as one document. Rows
-    without an id have no rank and are left alone; null and empty texts have
-    no units.
+    """Spans (id, start, end) to remove, as all their words occur earlier; ``kept_in`` has the first document.
+
+    A-Z is lower-cased, and only letters and digits count. ``start`` and
+    ``end`` count characters of the original text from 0. A passage has
+    ``min_words`` words or more. In scripts without spaces each character is a
+    word, and a passage has twice as many. A passage's earliest occurrence is
+    in the document with the smallest id, there at its first place. Rows that
+    share an id count as one document. Rows without an id have no rank and are
+    left alone; null and empty texts have no passages.
     """
-    units = _units(docs.where(F.col(id_column).isNotNull()), id_column, text)
-    digest = ["digest_a", "digest_b"]
+    windows = _windows(docs.where(F.col(id_column).isNotNull()), id_column, text, min_words)
     # Partial sums keep digests that are found everywhere from meeting in one task.
     earliest = (
-        units.groupBy(*digest)
+        windows.groupBy("digest")
         .agg(F.min("id").alias("kept_in"), F.max("id").alias("last"), F.max("again").alias("twice"))
         .where((F.col("last") > F.col("kept_in")) | F.col("twice"))
         .drop("last", "twice")
     )
-    surplus = units.join(earliest, digest).where((F.col("id") > F.col("kept_in")) | F.col("again"))
-    in_order = Window.partitionBy("id").orderBy("unit")
-    runs = surplus.withColumn("run", F.col("unit") - F.dense_rank().over(in_order))
+    surplus = windows.join(earliest, "digest").where((F.col("id") > F.col("kept_in")) | F.col("again"))
+    in_order = Window.partitionBy("id").orderBy("word")
+    last_word = F.col("word") + F.col("n_words")
+    covered = F.max(last_word).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("word") > F.coalesce(covered, F.lit(-1))
+    runs = surplus.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
     passages = runs.groupBy("id", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum("n_words").alias("n_words"),
+        (F.max(last_word) - F.min("word")).cast("bigint").alias("n_words"),
         F.min("kept_in").alias("kept_in"),
     )
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    # Words with spaces between them always take as many characters.
+    return passages.where(F.col("end") - F.col("start") >= 2 * min_words - 1).drop("run")
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -31,6 +31,15 @@ NOT_SPACE = ~((_ALL == 0x20) | ((_ALL >= 0x09) & (_ALL <= 0x0D)))
 #: Bytes of words made of digits, letters and everything beyond ASCII.
 ALPHANUMERIC = ((_ALL >= 0x30) & (_ALL <= 0x39)) | ((LOWER >= 0x61) & (LOWER <= 0x7A)) | (_ALL >= 0x80)
 
+#: First two bytes of characters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer,
+#: kana and Chinese characters.
+UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in (
+    (0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE2BA, 0xE2BF), (0xE381, 0xE9BF), (0xEFA4, 0xEFAB),
+    (0xF0A0, 0xF0BF),
+):
+    UNSPACED[_first : _last + 1] = True
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,8 +150,19 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(data, bounds - bounds[0])
 
 
-def words_of(texts: Texts, word_byte: np.ndarray, lower: bool = False) -> Words:
-    """Find the maximal runs of ``word_byte`` bytes in each text and hash them."""
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Which bytes start a character of a script without spaces between words."""
+    out = np.zeros(len(data), bool)
+    at = np.flatnonzero(data[:-1] >= 0xE0)
+    out[at] = UNSPACED[(data[at].astype(np.int64) << 8) | data[at + 1]]
+    return out
+
+
+def words_of(texts: Texts, word_byte: np.ndarray, lower: bool = False, characters: bool = False) -> Words:
+    """Find the maximal runs of ``word_byte`` bytes in each text and hash them.
+
+    With ``characters``, each character of a script without spaces is a word.
+    """
     data, bounds = texts.data, texts.bounds
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_byte[data]
@@ -151,6 +171,12 @@ def words_of(texts: Texts, word_byte: np.ndarray, lower: bool = False) -> Words:
     edge = bounds[(bounds > 0) & (bounds < len(data))]
     opens[edge] = inside[edge + 1]
     closes[edge - 1] = inside[edge]
+    if characters and (alone := unspaced_characters(data)).any():
+        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        single = alone[heads]
+        cut = heads[1:][single[1:] | single[:-1]]
+        opens[cut] = inside[cut + 1]
+        closes[cut - 1] = inside[cut]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(start, bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(first))

@@ -143,6 +143,21 @@ def test_repeated_passages(spark):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_are_found_to_the_word_inside_sentences_and_without_spaces(spark):
+    """Invented texts: a passage without marks inside sentences, one in Chinese characters, a repeated sentence."""
+    rnd = random.Random(4)
+    plain = " ".join(f"w{rnd.randrange(10**6)}" for _ in range(40))
+    chinese = "".join(chr(rnd.randrange(0x4E00, 0x9FA5)) for _ in range(80))
+    sentence = "The slow ferry crosses at nine each day. "
+    texts = [
+        f"It began when {plain} and ended", f"Others said {plain} too",
+        f"\u6211{chinese}\u4F60", f"\u4ED6\u4EEC{chinese}\u5979\u4EEC", chinese[:40], sentence * 20,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    spans = {(r["id"], r["kept_in"]): texts[r["id"]][r["start"] : r["end"]] for r in repeated_passages.repeated_passages(docs).collect()}
+    assert spans.pop((5, 5)) in sentence * 20 and spans == {(1, 0): plain, (3, 2): chinese}
+
+
 def test_licenses(spark):
     apache = "licensed UNDER the Apache License, Version 2.0"
     rows = [
