@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.decontamination import remove_contaminated
 from pitlane.llm.jobs import read_model
-from pitlane.llm.line_templates import drop_recurring_lines
+from pitlane.llm.line_templates import MIN_COPIES, drop_recurring_lines
 from pitlane.llm.quality import keep_good_documents
 from pitlane.llm.sentencepiece_fst import tokenized
 from pitlane.llm.simhash import keep_one_of_each_group
@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that repeat a template found in many documents."""
-    return drop_recurring_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    """Drop lines that an earlier document has, or that repeat a template found in many documents."""
+    return drop_recurring_lines(docs, min_copies=MIN_COPIES).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
