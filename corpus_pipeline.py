@@ -25,7 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, or that repeat a template found in many documents."""
-    return drop_recurring_lines(docs, min_copies=MIN_COPIES).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    left = drop_recurring_lines(docs, min_copies=MIN_COPIES, open_words=False)
+    return left.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
