@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components
@@ -221,6 +221,33 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return grouped.mapInArrow(run, "a bigint, b bigint")
 
 
+def _grouped_fingerprints(
+    docs: DataFrame, id_column: str, text: str, shingle_words: int, max_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows with ``id`` and hashes of the row's text, and the ``group`` of each fingerprint."""
+    spark = docs.sparkSession
+    measured = measure_rows(
+        docs, text, "simhash", "fingerprint bigint",
+        lambda texts: [pa.array(fingerprints(texts, shingle_words).view(np.int64))],
+    )
+    # Written once: the texts are not read again for each step below.
+    folder = fresh_folder(spark, "simhash")
+    own_id, own_text = F.col(f"row.`{id_column}`"), F.col(f"row.`{text}`")
+    measured.select(own_id.alias("id"), *_row_hashes(own_id, own_text), "simhash.fingerprint").write.parquet(folder)
+    prints = spark.read.parquet(folder)
+    distinct = prints.select("fingerprint").distinct()
+    components = connected_components(link_fingerprints(distinct, max_bits))
+    groups = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group")
+    )
+    return prints, groups
+
+
+def _row_hashes(own_id: Column, text: Column) -> list[Column]:
+    """What tells a row from others with its id, or without one."""
+    return [F.xxhash64(text).alias("text_hash"), F.xxhash64(own_id.isNull(), own_id, text).alias("row_hash")]
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -236,34 +263,37 @@ def near_duplicate_groups(
     smallest id of the group, ignoring null ids (null if a group has no other).
     Repeated rows and equal texts share a fingerprint and so a group.
     """
-    spark = docs.sparkSession
-    measured = measure_rows(
-        docs, text, "simhash", "fingerprint bigint",
-        lambda texts: [pa.array(fingerprints(texts, shingle_words).view(np.int64))],
-    )
-    # Written once: the texts are not read again for each step below.
-    folder = fresh_folder(spark, "simhash")
-    measured.select(F.col(f"row.`{id_column}`").alias("id"), "simhash.fingerprint").write.parquet(folder)
-    prints = spark.read.parquet(folder)
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
-    placed = distinct.join(components, distinct["fingerprint"] == components["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
-    )
-    least = placed.groupBy("group").agg(F.min("least").alias("component"))
-    return prints.join(placed.join(least, "group").select("fingerprint", "component"), "fingerprint")
+    prints, groups = _grouped_fingerprints(docs, id_column, text, shingle_words, max_bits)
+    least = prints.groupBy("fingerprint").agg(F.min("id").alias("least")).join(groups, "fingerprint")
+    component = least.groupBy("group").agg(F.min("least").alias("component"))
+    placed = least.join(component, "group").select("fingerprint", "component")
+    return prints.select("fingerprint", "id").join(placed, "fingerprint")
 
 
-def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with its own columns.
+def keep_one_of_each_group(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """One document of every near-duplicate group, with its own columns.
 
-    Of rows that repeat an id, one is kept. Rows without an id can't be told
-    apart from their copies and all stay.
+    It is the one with the smallest id, then the smallest text hash; rows
+    without an id come last. Different documents that share an id, or have
+    none, are in different groups and all stay.
     """
-    groups = near_duplicate_groups(docs, id_column, text, **limits)
-    kept = groups.where("id = component").select(F.col("id").alias(id_column)).distinct()
-    named = docs.where(F.col(id_column).isNotNull()).join(kept, id_column, "left_semi").dropDuplicates([id_column])
-    return named.unionByName(docs.where(F.col(id_column).isNull()))
+    prints, groups = _grouped_fingerprints(docs, id_column, text, shingle_words, max_bits)
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "row_hash")
+    first = prints.groupBy("fingerprint").agg(F.min(rank).alias("first")).join(groups, "fingerprint")
+    kept = first.groupBy("group").agg(F.min("first").alias("first")).select("first.text_hash", "first.row_hash")
+    # Own columns travel in a struct, so none of them can clash with the hashes.
+    packed = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+        *_row_hashes(docs[f"`{id_column}`"], docs[f"`{text}`"]),
+    )
+    keys = ["text_hash", "row_hash"]
+    return packed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,13 @@ def test_simhash_groups(docs, texts):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_documents_with_one_id_or_none_stay(spark):
+    texts = ["red boats sail far out at dawn", "nine old clocks strike in the hall", "no rain fell on the dry hills"]
+    rows = [(7, texts[0]), (7, texts[1]), (8, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0]), (7, texts[0])]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, texts[0]), (7, texts[1]), (None, texts[2])], key=str)
+
+
 def made_up_fingerprints(n: int) -> dict[int, int]:
     """Chains of fingerprints, each one or two bits from the last, and some loners."""
     rnd = random.Random(5)
