@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.text_blocks import NOT_SPACE, Texts, measure_rows, mix, per_text, words_of
+from pitlane.llm.text_blocks import NOT_SPACE, Texts, measure_rows, mix, per_text, unspaced_characters, words_of
 
 REPEAT_WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -22,7 +22,7 @@ NOT_NEWLINE = np.arange(256) != 0x0A
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, longest_word bigint"
+    "n_repeat_words bigint, longest_word bigint, n_bytes bigint, n_unspaced bigint"
 )
 
 
@@ -41,8 +41,8 @@ RULES = (
     Rule(2, "symbols", "10 * n_symbols > n_words"),
     Rule(3, "repeated_lines", "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines"),
     Rule(4, "short_words", "word_chars < 2 * n_words"),
-    Rule(5, "long_words", "word_chars > 20 * n_words"),
-    Rule(6, "endless_word", "longest_word > 1000"),
+    Rule(5, "long_words", "word_chars - n_unspaced - longest_word > 20 * n_words"),
+    Rule(6, "endless_word", "longest_word > 1000 and 2 * longest_word > n_bytes"),
 )
 
 
@@ -61,7 +61,7 @@ class Policy:
 
 
 BASE = Policy("base", 1, ("few_words", "repeated_windows"))
-STANDARD = Policy("standard", 1, tuple(r.name for r in RULES))
+STANDARD = Policy("standard", 2, tuple(r.name for r in RULES))
 POLICIES = (BASE, STANDARD)
 
 
@@ -93,8 +93,10 @@ def _measure(texts: Texts) -> list[pa.Array]:
     keys = mix(lines.hashes[filled] + line_text.astype(np.uint64))
     distinct = np.bincount(line_text[np.unique(keys, return_index=True)[1]], minlength=len(texts))
 
+    unspaced = unspaced_characters(data)
+    single = words_of(texts, NOT_SPACE, characters=True) if unspaced.any() else words
     longest = np.zeros(len(texts), np.int64)
-    np.maximum.at(longest, words.text, words.end - words.start)
+    np.maximum.at(longest, single.text, single.end - single.start)
     return [
         pa.array(x.astype(np.int64))
         for x in (
@@ -105,6 +107,8 @@ def _measure(texts: Texts) -> list[pa.Array]:
             n_lines - distinct,
             per_text(repeated, words.first),
             longest,
+            texts.count(NOT_SPACE[data]),
+            texts.count(unspaced),
         )
     ]
 
@@ -116,7 +120,11 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     points, ``n_symbols`` the characters ``#*$%&|<>`` of the text, ``n_lines``
     the lines with a word, ``n_dup_lines`` those equal to an earlier one,
     ``n_repeat_words`` the words inside 8-word windows that the text has twice
-    or more, ``longest_word`` is in bytes. ``quality.failures`` has bit b set
+    or more. ``n_bytes`` is the size of all words, ``longest_word`` that of the
+    longest, and ``n_unspaced`` the number of characters of scripts without
+    spaces, each of which is a word of its own for ``longest_word``. Word-length
+    rules leave such characters out, and one endless word counts against a
+    text only if it is most of it. ``quality.failures`` has bit b set
     when the rule with that bit fails. A null or empty text has no words and
     fails ``few_words``. Rows are neither moved nor merged, so repeated rows
     and rows with null ids each get their own entry.

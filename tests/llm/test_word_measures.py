@@ -72,6 +72,15 @@ def test_rejected_documents_go_and_others_keep_their_columns(docs):
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_long_links_and_texts_without_spaces_are_kept(spark):
+    """Invented texts: prose with an embedded image, Chinese paragraphs, and a text that is mostly one word."""
+    prose = " ".join(f"word{i} of" for i in range(400))
+    chinese = " ".join("".join(chr(0x4E00 + (i * 97 + k * 31) % 20000) for k in range(400)) for i in range(25))
+    rows = [(0, f"{prose} data:image/png;base64,{'iVBORw0KGgo' * 120} {prose[:90]}"), (1, chinese), (2, prose[:300] + " " + "x" * 5000)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def test_ablations_count_what_each_rule_rejects(docs):
     ledger = quality.quality_ledger(docs)
     failures = [r[0] for r in ledger.select("quality.failures").collect()]
