@@ -1,6 +1,7 @@
 """Secret scans: wide candidate patterns, and a random forest that removes false positives.
 
-Long unbroken runs of letters and digits are candidates. Most are harmless:
+Long unbroken runs of letters and digits are candidates, and so is whatever is
+assigned to a word like password. Most are harmless:
 ordinary long words, card numbers, identifiers. A forest trained on labelled
 findings tells them apart by their length, the transitions between kinds of
 characters, how much of them a dictionary covers, where the text comes from,
@@ -26,6 +27,11 @@ NEIGHBOURS = 3
 
 #: Words that name a credential.
 CREDENTIAL_WORDS = "password|passwd|pwd|secret|token|api|apikey|key|auth|bearer|credential|credentials|private"
+#: A value of any length and kind assigned to such a word, at the end of some words.
+ASSIGNED = rf"(?i)(?<![a-z])(?:{CREDENTIAL_WORDS})[\"']?\s*[=:]\s*[\"']?"
+ASSIGNED_VALUE = ASSIGNED + r"([^\s\"']*[^\s\"',;.=:])[\"',;.)]*$"
+#: Hashes and UUIDs.
+IDENTIFIER = r"^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 #: Words that name harmless identifiers or examples.
 HARMLESS_WORDS = "example|sample|test|dummy|hash|sha|commit|uuid|checksum|card|phone|order|isbn|page"
 #: Frequent words and word parts of identifiers that people write.
@@ -50,10 +56,14 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """
     words = F.split(F.col("text"), r"\s+")
     numbered = F.transform("words", lambda w, i: F.struct(i.alias("word"), w.alias("token")))
-    candidate = lambda x: (F.length(x["token"]) >= 16) & x["token"].rlike(CANDIDATE)
+    upto = lambda i, token: F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1), token)
+    follows = lambda i, token: token.rlike("[=:].") | F.get("words", i - 1).rlike("[=:][\"']?$")
+    candidate = lambda x: ((F.length(x["token"]) >= 16) & x["token"].rlike(CANDIDATE)) | (
+        F.coalesce(follows(x["word"], x["token"]), F.lit(False)) & upto(x["word"], x["token"]).rlike(ASSIGNED_VALUE)
+    )
     source = docs.select(
         F.col(id_column).alias("id"), F.coalesce(F.col(path), F.lit("")).alias("path"), F.col(text).alias("text")
-    ).where(F.col("text").rlike(CANDIDATE))
+    ).where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNED))
     found = source.select("id", "path", words.alias("words")).select(
         "id", "path", "words",
         F.explode(F.filter(numbered, candidate)).alias("x"),
@@ -61,10 +71,17 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     at = F.col("x.word")
     near = lambda start, n: F.lower(F.array_join(F.slice("words", start, n), " "))
     before = near(F.greatest(at - NEIGHBOURS + 1, F.lit(1)), F.least(at, F.lit(NEIGHBOURS)))
-    return found.select(
+    # An assigned value is one finding as a whole, also where it holds a long run.
+    named = found.withColumn("assigned", F.regexp_extract(upto(at, F.col("x.token")), ASSIGNED_VALUE, 1))
+    is_named = F.col("assigned") != ""
+    runs = F.regexp_extract_all(F.col("x.token"), F.lit(f"({CANDIDATE})"))
+    ahead = F.when(is_named, F.expr("substring(x.token, 1, locate(assigned, x.token) - 1)")).otherwise(
+        F.regexp_replace("x.token", CANDIDATE, " ")
+    )
+    return named.select(
         "id", "path", at.alias("word"),
-        F.explode(F.regexp_extract_all(F.col("x.token"), F.lit(f"({CANDIDATE})"))).alias("value"),
-        F.concat_ws(" ", before, F.lower(F.regexp_replace("x.token", CANDIDATE, " "))).alias("before"),
+        F.explode(F.when(is_named, F.array("assigned")).otherwise(runs)).alias("value"),
+        F.concat_ws(" ", before, F.lower(ahead)).alias("before"),
         near(at + 2, F.lit(1)).alias("after"),
     )
 
@@ -97,14 +114,18 @@ def label_by_format(findings: DataFrame) -> DataFrame:
     """Label the findings whose format leaves no doubt, and leave out all others.
 
     Keys with an issuer's prefix, and mixed values assigned to the name of a
-    credential, are secrets (1). Plain words, also in capitals, and plain numbers are not (0).
+    credential, are secrets (1). Plain words, also in capitals, plain numbers, and
+    hashes and UUIDs that the words around them call harmless are not (0).
     """
     value = F.col("value")
     issued = value.rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[bap]-|^sk_live_[A-Za-z0-9]{16,}$")
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    named = F.col("before").rlike(rf"(?<![a-z])({CREDENTIAL_WORDS})\s*[=:]\s*[\"']?\s*$")
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.length(value) >= 8)
+    named = F.col("before").rlike(rf"{ASSIGNED}\s*$")
+    around = F.concat_ws(" ", "before", "after")
+    said = lambda words: around.rlike(rf"(?<![a-z])({words})(?![a-z])")
+    identifier = value.rlike(IDENTIFIER) & said(HARMLESS_WORDS) & ~said(CREDENTIAL_WORDS)
     plain = value.rlike("^[A-Za-z]?[a-z]+$|^[A-Z]+$|^[0-9]+$|^[-_/+]+$")
-    label = F.when(issued | (mixed & named), 1.0).when(plain, 0.0)
+    label = F.when(issued | (mixed & named), 1.0).when(plain | identifier, 0.0)
     return findings.withColumn("label", label).where("label is not null")
 
 

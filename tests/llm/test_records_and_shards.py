@@ -203,3 +203,17 @@ def test_forest_on_held_out_findings(spark):
     none = secrets.find_candidates(held_out.limit(0))
     assert secrets.fit_forest(secrets.label_by_format(none)) is None
     assert secrets.remove_false_positives(none, None).count() == 0
+
+
+def test_short_and_odd_passwords_are_candidates_and_hashes_are_harmless(spark):
+    """All passwords and hashes here are made up for the test."""
+    texts = [
+        'set password = "P@ssw0rd!Long#24" now', "DB_PASSWORD=aB3$x9!q, done", 'the "pwd": "k1tt3n$$" entry', "see commit " + "0a1b2c3d4e" * 4,
+        "uuid 01234567-89ab-cdef-0123-456789abcdef here", "token=" + "0a1b2c3d4e" * 4,
+    ]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    found = [(r["id"], r["value"], r["label"]) for r in secrets.label_by_format(secrets.find_candidates(docs)).collect()]
+    assert sorted(found) == [
+        (0, "P@ssw0rd!Long#24", 1.0), (1, "aB3$x9!q", 1.0), (2, "k1tt3n$$", 1.0), (3, "0a1b2c3d4e" * 4, 0.0),
+        (4, "01234567-89ab-cdef-0123-456789abcdef", 0.0), (5, "0a1b2c3d4e" * 4, 1.0),
+    ]
