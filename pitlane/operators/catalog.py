@@ -181,13 +181,17 @@ def session_roster(chosen_sessions: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def scan_catalog(meetings: DataFrame, sessions: DataFrame, drivers: DataFrame, year: int, country_name: str) -> DataFrame:
-    """Meetings matching (year, country_name) exactly, with every session and its roster entries.
+    """Meetings matching (year, country_name) exactly, with every session and its roster entries."""
+    matching = (F.col("year") == F.lit(year)) & (F.col("country_name") == F.lit(country_name))
+    return list_catalog(meetings.where(matching), sessions, drivers)
+
+
+def list_catalog(meetings: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Meetings with every session and its roster entries.
 
     Sessions without roster entries appear once with null driver columns.
     """
-    m = meetings.where((F.col("year") == F.lit(year)) & (F.col("country_name") == F.lit(country_name))).select(
-        "meeting_key", "meeting_name"
-    )
+    m = meetings.select("meeting_key", "meeting_name")
     s = sessions.select("meeting_key", "session_key", "session_name", "date_start", "date_end")
     d = drivers.select("session_key", "driver_number", "name_acronym")
     return (

@@ -27,7 +27,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.operators import catalog as cat
@@ -35,7 +35,7 @@ from pitlane.operators.chunks import CHUNK_MINUTES, assign_to_chunks, race_tasks
 from pitlane.operators.samples import with_instant
 from pitlane.operators.sizing import broadcast_if_small, local_if_small
 from pitlane.sources.chunk_store import TASK_KEYS, ChunkStore
-from pitlane.sources.remote import DownloadStopped, Fetched
+from pitlane.sources.remote import DownloadStopped, Fetched, chunk_request
 from pitlane.sources.tables import CHANNELS
 
 ADOPTED = "adopted-"
@@ -68,17 +68,32 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
 
 
-def catalog_rows(races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """One row per race: meeting, race session (text bounds as given) and its roster.
+def whole_record(kind: str, table: DataFrame) -> Column:
+    """A catalog row as (kind, fields): all fields as the service sent them, or else the table's columns, by name."""
+    if "fields" in table.columns:
+        fields = table["fields"]
+    else:
+        columns = [F.struct(F.lit(c).alias("name"), table[f"`{c}`"].cast("string").alias("value")) for c in sorted(table.columns)]
+        fields = F.array(*columns)
+    return F.struct(F.lit(kind).alias("kind"), fields.alias("fields"))
+
+
+def catalog_rows(races: DataFrame, meetings: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
+    """One row per race: meeting, race session (text bounds as given), its roster, and all their records whole.
 
     The roster keeps repeated entries, sorted by driver_number then
     acronym; its size is that of one session's entry list.
     """
-    entries = drivers.select(
-        "session_key", F.struct("driver_number", "name_acronym").alias("entry")
-    ).join(races.select("session_key"), "session_key", "left_semi")
-    rosters = entries.groupBy("session_key").agg(F.array_sort(F.collect_list("entry")).alias("roster"))
-    return races.join(rosters, "session_key", "left").select(
+    entry = F.struct("driver_number", "name_acronym")
+    entries = drivers.select("session_key", entry.alias("entry"), whole_record("driver", drivers).alias("record"))
+    rosters = entries.join(races.select("session_key"), "session_key", "left_semi").groupBy("session_key").agg(
+        F.array_sort(F.collect_list("entry")).alias("roster"), F.array_sort(F.collect_list("record")).alias("cars")
+    )
+    meeting = meetings.select("meeting_key", whole_record("meeting", meetings).alias("meeting"))
+    session = sessions.select("session_key", whole_record("session", sessions).alias("session"))
+    whole = races.join(meeting, "meeting_key").join(session, "session_key").join(rosters, "session_key", "left")
+    or_none = lambda c: F.coalesce(F.col(c), F.array().cast(rosters.schema[c].dataType))
+    return whole.select(
         "year",
         "meeting_slug",
         "meeting_key",
@@ -86,9 +101,9 @@ def catalog_rows(races: DataFrame, drivers: DataFrame) -> DataFrame:
         "session_key",
         "date_start",
         "date_end",
-        F.coalesce(F.col("roster"), F.array().cast("array<struct<driver_number:bigint,name_acronym:string>>")).alias(
-            "roster"
-        ),
+        or_none("roster").alias("roster"),
+        F.lit(None).cast("bigint").alias("run_number"),
+        F.concat(F.array("meeting", "session"), or_none("cars")).alias("records"),
     )
 
 
@@ -109,7 +124,7 @@ def run_ingest(
     # The catalog side (races, their tasks) is computed once and kept as a
     # local relation when its size allows; every later step reuses it.
     races, _ = local_if_small(cat.resolved_races(meetings, sessions, requests))
-    store.write_catalog(catalog_rows(races, drivers))
+    store.write_catalog(catalog_rows(races, meetings, sessions, drivers))
     tasks = race_tasks(meetings, sessions, drivers, requests, minutes, races=races)
     check_same_grid(store, tasks)
     done = store.manifest().select(*TASK_KEYS)
@@ -123,7 +138,13 @@ def run_ingest(
     bucket = F.pmod(F.xxhash64(*TASK_KEYS), F.lit(n_batches))
     for b in range(n_batches):
         part = pending.where(bucket == b) if n_batches > 1 else pending
-        batches.append(_fetch_batch(store, part, source, minutes))
+        try:
+            batches.append(_fetch_batch(store, part, source, minutes))
+        except DownloadStopped as stopped:
+            if stopped.missing is not None and b + 1 < n_batches:
+                later = pending.where(bucket > b).select(chunk_request().alias("request"), F.lit("not sent").alias("reason"))
+                stopped.missing = stopped.missing.unionByName(later)
+            raise
     return batches
 
 
@@ -158,7 +179,7 @@ def _fetch_batch(store: ChunkStore, part: DataFrame, source, minutes: int, prefi
     )
     store.append_manifest(manifest_rows)
     if fetched.error is not None:
-        raise DownloadStopped(fetched.error)
+        raise DownloadStopped(fetched.error, fetched.missing)
     return {"run_id": run_id}
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import catalog as cat
+from pitlane.operators import catalog_sync
 from pitlane.operators.chunks import race_tasks
 from pitlane.operators.ingest import (
     ADOPTED,
@@ -162,12 +163,18 @@ def write_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog row (meeting, race session, roster) of every resolved race, read back."""
     t = Tables(spark, data_dir)
     store = ChunkStore(spark, fresh_folder(spark, "catalog"))
-    store.write_catalog(catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.drivers))
+    store.write_catalog(catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.meetings, t.sessions, t.drivers))
     return store.catalog().select(
         "year", "meeting_slug", "meeting_key", "meeting_name", "session_key", "date_start", "date_end", "roster"
     )
 
 
+def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog record as last downloaded, after all recorded download runs."""
+    store = ChunkStore(spark, fresh_folder(spark, "sync_catalog"))
+    return catalog_sync.sync_catalog(store, Tables(spark, data_dir).catalog_replies)
+
+
 def select_stored_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """One year, meeting and car read from the partitioned store; the scan touches only that folder."""
     t = Tables(spark, data_dir)

@@ -4,7 +4,7 @@ Layout under one root folder (any Hadoop-compatible file system)::
 
     samples/run_id=<r>/year=<y>/meeting_slug=<s>/name_acronym=<a>/part-*
     manifest/part-*.parquet     one row per completed chunk task
-    catalog/year=<y>/meeting_slug=<s>/meeting_key=<k>/part-*.json   one row per race
+    catalog/meeting_key=<k>/part-*.json   one row per race, with its records whole
 
 A download run writes its samples under a new ``run_id`` partition first
 and appends its manifest rows second. Readers only see samples of runs
@@ -16,6 +16,8 @@ assumed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,8 @@ TASK_KEYS = ["session_key", "driver_number", "chunk_number"]
 
 CATALOG_SCHEMA = (
     "meeting_name string, session_key bigint, date_start string, date_end string, "
-    "roster array<struct<driver_number:bigint,name_acronym:string>>, year bigint, meeting_slug string, "
-    "meeting_key bigint"
+    "roster array<struct<driver_number:bigint,name_acronym:string>>, year bigint, meeting_slug string, run_number bigint, "
+    "records array<struct<kind:string,fields:array<struct<name:string,value:string>>>>, meeting_key bigint"
 )
 
 # JSON Lines form of stored instants: microseconds and an explicit offset.
@@ -114,13 +116,13 @@ class ChunkStore:
     def write_samples(self, rows: DataFrame, run_id: str) -> None:
         """Write one run's rows under its own run_id partition.
 
-        Rows are clustered by car folder and chunk before the write, so each
-        chunk lands in one file and a busy car is spread over as many tasks
-        as it has chunks.
+        Rows are clustered by car folder before the write. Adaptive execution
+        then joins small folders in one task and cuts a busy car's folder into
+        several, so files are neither tiny nor huge.
         """
         out = (
             rows.withColumn("run_id", F.lit(run_id))
-            .repartition(*PARTITION_COLUMNS, "chunk_number")
+            .hint("rebalance", *PARTITION_COLUMNS)
             .sortWithinPartitions(*PARTITION_COLUMNS, "session_key", "driver_number", "chunk_number", "date")
             .write.mode("append")
             .partitionBy("run_id", *PARTITION_COLUMNS)
@@ -138,13 +140,18 @@ class ChunkStore:
         rows.select(*cols).repartition(1).write.mode("append").parquet(self.manifest_path)
 
     def write_catalog(self, races: DataFrame) -> None:
-        """Replace the stored catalog rows of the given races; other races keep theirs."""
-        cols = [c.split(" ")[0] for c in CATALOG_SCHEMA.split(", ")]
+        """Replace the stored catalog rows of the given races; other races keep theirs.
+
+        A race is one row in a folder named by its key, so it is replaced as a
+        whole, also when its meeting was renamed or moved to another year.
+        """
+        cols = [c.split(" ")[0] for c in re.split(r", (?=\w+ )", CATALOG_SCHEMA)]
         (
             races.select(*cols)
-            .repartition("year", "meeting_slug", "meeting_key")
+            .repartition("meeting_key")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "meeting_slug", "meeting_key")
+            .option("ignoreNullFields", "false")
+            .partitionBy("meeting_key")
             .json(self.catalog_path)
         )

@@ -15,10 +15,12 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlane.functions.json_types import CORRUPT_COLUMN, parse_record, value_kind
 from pitlane.functions.paths import CHUNK_PATH_PATTERN
 from pitlane.functions.timestamps import parse_instant
+from pitlane.operators.store_checks import infer_schema
 from pitlane.sources.tables import CHANNELS
 
 # Fields of a stored sample record and the types a typed table gives them.
@@ -46,32 +48,33 @@ def _qualified(path: str) -> str:
     return _normalize_text(path if has_scheme else "file:" + path)
 
 
-def read_samples_json(spark: SparkSession, folders: str | Iterable[str], schema=None) -> DataFrame:
-    """All ``*.json`` files directly inside the folders as one table.
+def read_samples_json(spark: SparkSession, folders: str | Iterable[str], schema: T.StructType | str | None = None) -> DataFrame:
+    """All ``*.json`` files directly inside the folders as one table, one row per line.
 
-    Without ``schema`` the schema is inferred over every record. A line
-    that is not a JSON object becomes a row whose only non-null column is
-    ``_corrupt_record``. Raises ``FileNotFoundError`` when a folder holds
-    no ``.json`` file.
+    Without ``schema`` the schema is inferred over every record, by the rules
+    of :mod:`pitlane.functions.json_types`. A line that is not a JSON object (a
+    blank one, an array, a cut-off record) becomes a row whose only non-null
+    column is ``_corrupt_record``; an inferred schema has that column when there
+    is such a line. Raises ``FileNotFoundError`` when a folder holds no ``.json`` file.
     """
-    globs = _globs(folders)
-    for g in globs:
-        try:
-            spark.read.text(g).inputFiles()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                raise FileNotFoundError(f"no telemetry files in {g.rsplit('/', 1)[0]}") from e
-            raise
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(globs)
-    if CORRUPT_COLUMN in df.columns:
-        # A corrupt line keeps nothing but its text, whatever the parser managed to read.
-        bad_text = F.col(CORRUPT_COLUMN)
-        bad = bad_text.isNotNull()
-        df = df.select(*[F.when(~bad, F.col(f"`{c}`")).alias(c) if c != CORRUPT_COLUMN else bad_text for c in df.columns])
-    return df
+    try:
+        lines = spark.read.text(_globs(folders)).withColumnRenamed("value", "line")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            raise FileNotFoundError(f"no telemetry files in {folders}") from e
+        raise
+    is_record = parse_record("line").isNotNull()
+    if schema is None:
+        found = sorted((r["column_name"], r["data_type"]) for r in infer_schema(lines).collect())
+        schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in found if name != CORRUPT_COLUMN])
+        if not lines.where(~is_record).isEmpty():
+            schema = schema.add(CORRUPT_COLUMN, "string")
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    known = T.StructType([f for f in schema if f.name != CORRUPT_COLUMN])
+    rows = lines.select("line", is_record.alias("ok"), F.when(is_record, F.from_json("line", known)).alias("record"))
+    corrupt = F.when(~F.col("ok"), F.col("line"))
+    return rows.select(*[(corrupt if f.name == CORRUPT_COLUMN else F.col("record")[f.name]).alias(f.name) for f in schema])
 
 
 def source_files(spark: SparkSession, folders: str | Iterable[str]) -> DataFrame:

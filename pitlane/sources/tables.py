@@ -4,7 +4,8 @@ A data set is a folder holding one Parquet file (or folder) per table:
 ``meetings``, ``sessions``, ``drivers`` (the catalog), ``car_samples`` (the
 sensor records), ``laps`` (lap and sector times), ``fetch_log`` (the
 downloader's request log), ``service_replies`` (recorded answers of the
-service), ``chunk_files`` (the listing of the chunk-file store),
+service; ``lossy_replies`` over a line that drops connections,
+``catalog_replies`` to catalog lookups of many runs), ``chunk_files`` (the listing of the chunk-file store),
 ``chunk_files_stopped`` (the same after a stopped run) and ``chunk_lines``
 (the raw lines of stored chunk files).
 """
@@ -19,6 +20,8 @@ TELEMETRY_TABLES = CATALOG_TABLES + (
     "laps",
     "fetch_log",
     "service_replies",
+    "lossy_replies",
+    "catalog_replies",
     "chunk_files",
     "chunk_files_stopped",
     "chunk_lines",

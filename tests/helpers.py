@@ -18,6 +18,7 @@ TABLES = (
     "chunk_files_stopped",
     "chunk_lines",
     "service_replies",
+    "lossy_replies",
     "laps",
 )
 

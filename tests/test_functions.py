@@ -114,6 +114,21 @@ def test_json_folder_reading_listing_and_inspection(spark, scratch_dir):
     assert e.count() == 0 and e.columns == []
 
 
+def test_every_line_is_a_row(spark, scratch_dir):
+    """Blank lines, arrays and bare values are no records (lines made up for the test)."""
+    lines = ['{"speed": 1, "a.b": true}', "", '[{"speed": 2}]', "7", "null", '{"speed": 2.5}', "{}"]
+    _write(os.path.join(scratch_dir, "one", "chunk_000.json"), "\n".join(lines) + "\n")
+    _write(os.path.join(scratch_dir, "two", "chunk_000.json"), '{"speed": "fast"}\n')
+    df = read_samples_json(spark, os.path.join(scratch_dir, "one"))
+    assert dict(df.dtypes) == {"speed": "double", "a.b": "boolean", "_corrupt_record": "string"}
+    assert sorted(map(str, df.select("speed", "_corrupt_record").toPandas()["_corrupt_record"].dropna())) == ["", "7", '[{"speed": 2}]', "null"]
+    assert df.count() == 7 and df.where("speed is not null").count() == 2
+    both = read_samples_json(spark, [os.path.join(scratch_dir, "one"), os.path.join(scratch_dir, "two")])
+    assert dict(both.dtypes)["speed"] == "string" and both.count() == 8
+    given = read_samples_json(spark, os.path.join(scratch_dir, "two"), "speed bigint, _corrupt_record string")
+    assert [tuple(r) for r in given.collect()] == [(None, None)]
+
+
 def test_describe_of_strings_and_numbers(spark):
     df = spark.createDataFrame([("10", 100), ("9", 200), ("x", None)], "s string, v long")
     stats = {r["column_name"]: r for r in describe_columns(df).collect()}

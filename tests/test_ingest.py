@@ -14,7 +14,7 @@ from pitlane.operators.ingest import TableSampleSource, adopt_listing, catalog_r
 from pitlane.plans import ingest
 from pitlane.sources.chunk_store import ChunkStore
 from pitlane.sources.remote import DownloadStopped, Fetched
-from pitlane.sources.tables import Tables
+from pitlane.sources.tables import CHANNELS, Tables
 from tests.helpers import assert_same, duck, spark_rows
 
 JOBS = [
@@ -129,7 +129,7 @@ def test_rounds_end_when_nothing_more_is_fetched(spark, sf_small, scratch_dir):
 def test_two_races_with_one_slug_keep_their_catalog_rows(spark, sf_small, scratch_dir):
     t = Tables(spark, sf_small)
     store = ChunkStore(spark, scratch_dir)
-    rows = catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.drivers)
+    rows = catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.meetings, t.sessions, t.drivers)
     store.write_catalog(rows)
     store.write_catalog(rows.withColumn("meeting_key", F.col("meeting_key") + 5000))
     assert store.catalog().count() == 2 * rows.count()
@@ -139,7 +139,7 @@ def test_catalog_overwrite_touches_only_written_races(spark, sf_small, scratch_d
     t = Tables(spark, sf_small)
     store = ChunkStore(spark, scratch_dir)
     races = cat.resolved_races(t.meetings, t.sessions)
-    rows = catalog_rows(races, t.drivers)
+    rows = catalog_rows(races, t.meetings, t.sessions, t.drivers)
     store.write_catalog(rows)
     # Made up for the test: an older stored race that this run does not write.
     other = rows.withColumn("meeting_slug", F.lit("older_race")).withColumn("meeting_key", F.lit(-1).cast("bigint"))
@@ -150,6 +150,57 @@ def test_catalog_overwrite_touches_only_written_races(spark, sf_small, scratch_d
     assert got.where(F.col("meeting_slug") == "older_race").count() == other.count()
 
 
+def test_a_renamed_meeting_has_one_catalog_row(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store = ChunkStore(spark, scratch_dir)
+    races = cat.resolved_races(t.meetings, t.sessions)
+    store.write_catalog(catalog_rows(races, t.meetings, t.sessions, t.drivers))
+    key = races.first()["meeting_key"]
+    renamed = F.when(F.col("meeting_key") == key, "Renamed Prize").otherwise(F.col("meeting_name"))
+    meetings = t.meetings.where(F.col("meeting_key") == key).withColumn("meeting_name", renamed)
+    now = cat.resolved_races(meetings, t.sessions)
+    store.write_catalog(catalog_rows(now, meetings, t.sessions, t.drivers))
+    got = store.catalog()
+    assert got.count() == races.count()
+    assert [r["meeting_slug"] for r in got.where(F.col("meeting_key") == key).collect()] == ["renamed_prize"]
+
+
+def test_catalog_keeps_whole_records(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store = ChunkStore(spark, scratch_dir)
+    store.write_catalog(catalog_rows(cat.resolved_races(t.meetings, t.sessions), t.meetings, t.sessions, t.drivers))
+    race = store.catalog().orderBy("meeting_key").first()
+    cars = [{f["name"]: f["value"] for f in r["fields"]} for r in race["records"] if r["kind"] == "driver"]
+    stored = t.drivers.where(F.col("session_key") == race["session_key"]).collect()
+    as_text = lambda v: None if v is None else str(v)
+    assert sorted(map(str, cars)) == sorted(str({c: as_text(r[c]) for c in sorted(t.drivers.columns)}) for r in stored)
+    assert [r["kind"] for r in race["records"]][:2] == ["meeting", "session"]
+
+
+def test_car_folders_have_few_files(spark, sf_small, scratch_dir):
+    """Two chunks of one car, and many of another, end up in one file per car; a folder beyond the target size is cut."""
+    rows = spark.range(60_000).select(
+        F.lit(1).cast("bigint").alias("session_key"), F.when(F.col("id") < 50, 4).otherwise(1).cast("bigint").alias("driver_number"),
+        (F.col("id") % 12).alias("chunk_number"), F.timestamp_micros(F.col("id") * 250_000).alias("date"),
+        *[F.hash("id", F.lit(c)).cast("bigint").alias(c) for c in CHANNELS],
+        F.lit(2025).cast("bigint").alias("year"), F.lit("x").alias("meeting_slug"), F.concat(F.lit("C"), "driver_number").alias("name_acronym"),
+    )
+
+    def files(folder: str, size: str) -> dict[str, int]:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        try:
+            store = ChunkStore(spark, f"{scratch_dir}/{folder}")
+            store.write_samples(rows, "r")
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        names = spark.read.parquet(store.samples_path).select("name_acronym", F.input_file_name().alias("f")).distinct()
+        return {r["name_acronym"]: r["count"] for r in names.groupBy("name_acronym").count().collect()}
+
+    assert files("normal", "64m") == {"C1": 1, "C4": 1}
+    busy = files("busy", "200k")
+    assert busy["C4"] == 1 and busy["C1"] > 2
+
+
 def test_jsonl_round_trip_keeps_nulls_and_microseconds(spark, sf_odd, scratch_dir):
     t = Tables(spark, sf_odd)
     store = ChunkStore(spark, scratch_dir, fmt="json")
