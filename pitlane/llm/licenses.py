@@ -3,11 +3,13 @@
 Each license template is cut into word shingles, and winnowing keeps a few of
 their hashes for an inverted index. A document's shingles that are in the
 index propose a template and a place; aligning the template with the words
-there gives the share of it that matched and the exact span.
+there gives the share of it that matched and the exact span. Names and version
+numbers must be those of the template, so similar licenses aren't mixed up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,26 +19,50 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.text_blocks import ALPHANUMERIC, Texts, measure_rows, texts_of, words_of
 
-#: Notices by which texts state their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0-title": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "All-rights-reserved": "All rights reserved",
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+    "Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+_GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+#: Notices, headers and grants by which texts state their license; a license may have several.
+NOTICES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("GPL", "Released under the GPL License"),
+    *((f"{short}-{v}.0", f"This work is licensed under the GNU {name}, version {v}")
+      for short, name in _GNU.items() for v in (2, 3) if (short, v) != ("AGPL", 2)),
+    *((f"{short}-{v}.0", _GNU_HEADER.format(name, v)) for short, name in _GNU.items() for v in (2, 3) if (short, v) != ("AGPL", 2)),
+    ("LGPL-2.1", _GNU_HEADER.format(_GNU["LGPL"], "2.1")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0") for code in _CREATIVE_COMMONS),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License")
+      for code, name in _CREATIVE_COMMONS.items()),
+    ("All-rights-reserved", "All rights reserved"),
+)
+
+#: Words that tell one license from another: a notice must have the same ones as the text it matches.
+TELLING_WORDS = (
+    "apache mit isc bsd gpl lgpl agpl general lesser affero mozilla eclipse cc by sa nc nd creative attribution sharealike "
+    "noncommercial noderivatives 0 1 2 3 4"
+)
+
 SHINGLE_WORDS = 2
 #: One fingerprint is kept of each so many shingles in a row.
 WINNOW_WINDOW = 2
@@ -56,11 +82,13 @@ class TemplateIndex:
     fingerprints: np.ndarray
     template: np.ndarray
     position: np.ndarray
+    telling: np.ndarray
 
 
-def build_index(notices: dict[str, str]) -> TemplateIndex:
+def build_index(notices: Sequence[tuple[str, str]]) -> TemplateIndex:
     """Keep the smallest hash of every window of shingles; a short template keeps at least one."""
-    words = words_of(texts_of(pa.array(list(notices.values()), pa.string())), ALPHANUMERIC, lower=True)
+    hashed = lambda texts: words_of(texts_of(pa.array(texts, pa.string())), ALPHANUMERIC, lower=True)
+    words = hashed([text for _, text in notices])
     start, hashes = words.windows(SHINGLE_WORDS)
     kept = set()
     for t in range(len(notices)):
@@ -71,9 +99,9 @@ def build_index(notices: dict[str, str]) -> TemplateIndex:
     chosen = np.array(sorted(kept, key=lambda i: int(hashes[i])), np.int64)
     template = words.text[start[chosen]]
     return TemplateIndex(
-        list(notices),
+        [name for name, _ in notices],
         [words.hashes[words.first[t] : words.first[t + 1]] for t in range(len(notices))],
-        hashes[chosen], template, start[chosen] - words.first[template],
+        hashes[chosen], template, start[chosen] - words.first[template], np.unique(hashed([TELLING_WORDS]).hashes),
     )
 
 
@@ -111,13 +139,17 @@ def scan_block(texts: Texts, index: TemplateIndex) -> list[tuple[int, str, float
     entry = np.repeat(lowest, count) + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
     template, at = index.template[entry], start[hit] - index.position[entry]
     found = []
+    telling = np.isin(words.hashes, index.telling)
     for t in np.unique(template):
         wanted = index.words[t]
+        own = set(wanted[np.isin(wanted, index.telling)].tolist())
         text, place = np.unique(np.stack([words.text[start[hit[template == t]]], at[template == t]], 1), axis=0).T
         matched, first = align(wanted, words.hashes, place, words.first[text], words.first[text + 1])
         good = matched >= MIN_COVERAGE * len(wanted)
         for x, n, f in zip(text[good], matched[good], first[good], strict=True):
-            found.append((int(x), -int(n) / len(wanted), -int(n), int(f), int(f) + _span(wanted, words.hashes, f), t))
+            end = int(f) + _span(wanted, words.hashes, f)
+            if set(words.hashes[f:end][telling[f:end]].tolist()) == own:
+                found.append((int(x), -int(n) / len(wanted), -int(n), int(f), end, t))
     return _without_overlap(found, index, words)
 
 
@@ -133,11 +165,11 @@ def _span(wanted: np.ndarray, hashes: np.ndarray, first: int) -> int:
 
 def _without_overlap(found: list[tuple], index: TemplateIndex, words) -> list[tuple[int, str, float, int, int]]:
     """Of overlapping matches, the one with the best coverage, then the longest."""
-    kept: dict[int, list[tuple[int, int]]] = {}
+    taken = np.zeros(len(words), bool)
     out = []
     for text, coverage, _, first, end, t in sorted(found):
-        if all(end <= a or first >= b for a, b in kept.setdefault(text, [])):
-            kept[text].append((first, end))
+        if not taken[first:end].any():
+            taken[first:end] = True
             place = int(words.start[first]), int(words.end[end - 1])
             out.append((text, index.names[t], -coverage, *place))
     return sorted(out, key=lambda m: (m[0], m[3]))
@@ -146,14 +178,14 @@ def _without_overlap(found: list[tuple], index: TemplateIndex, words) -> list[tu
 MATCHES = "matches array<struct<license: string, coverage: double, start: int, end: int>>"
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", notices: dict[str, str] | None = None) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """Every document as ``row`` with the license notices found in its whole text.
 
-    ``found.matches`` has the notice's name, the share of its words matched in
+    ``found.matches`` has the license's name, the share of its notice matched in
     order, and the span in characters from 0. At least four fifths of a notice
-    must match. Null and empty texts have no matches. Rows stay where they are.
+    must match, and the words that tell licenses apart must be the same. Null and empty texts have no matches. Rows stay where they are.
     """
-    index = build_index(NOTICES if notices is None else notices)
+    index = build_index(notices)
 
     def run(texts: Texts) -> list[pa.Array]:
         matches = scan_block(texts, index)

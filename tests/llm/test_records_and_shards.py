@@ -5,12 +5,15 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitlane.llm import licenses, repeated_passages, secrets, shards, warc
+from pitlane.llm.text_blocks import texts_of
 
 
 def made_up_pages() -> list[tuple]:
@@ -158,6 +161,44 @@ def test_passages_are_found_to_the_word_inside_sentences_and_without_spaces(spar
     assert spans.pop((5, 5)) in sentence * 20 and spans == {(1, 0): plain, (3, 2): chinese}
 
 
+def test_similar_licenses_keep_their_names(spark):
+    """Notices in invented surroundings."""
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    )
+    isc = (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    )
+    cases = {
+        "The tool was released under the GPL license last year": ["GPL"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Released under the Harbour License, 4 boats": [],
+        header.format("General"): ["GPL-3.0"],
+        header.format("Affero General"): ["AGPL-3.0"],
+        f"Copyright 2020 Somebody\n\n{isc}": ["ISC"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    rows = licenses.scan_licenses(docs).collect()
+    assert {r["row"]["text"]: [m["license"] for m in r["found"]["matches"]] for r in rows} == cases
+
+
+def test_many_licenses_in_one_text_take_linear_time():
+    index = licenses.build_index(licenses.NOTICES)
+
+    def seconds(n: int) -> float:
+        text = texts_of(pa.array(["All rights reserved. " * n]))
+        began = time.process_time()
+        assert len(licenses.scan_block(text, index)) == n
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(100_000) < 25 * max(seconds(10_000), 0.05)
+
+
 def test_licenses(spark):
     apache = "licensed UNDER the Apache License, Version 2.0"
     rows = [
