@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitlane.llm.text_blocks import NOT_SPACE, Texts, measure_rows, mix, per_text, unspaced_characters, words_of
 
 REPEAT_WINDOW = 8
+MIN_WORDS = 20
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 NOT_NEWLINE = np.arange(256) != 0x0A
 
@@ -36,7 +37,7 @@ class Rule:
 
 
 RULES = (
-    Rule(0, "few_words", "n_words < 20"),
+    Rule(0, "few_words", f"n_words < {MIN_WORDS}"),
     Rule(1, "repeated_windows", "100 * n_repeat_words > 30 * n_words"),
     Rule(2, "symbols", "10 * n_symbols > n_words"),
     Rule(3, "repeated_lines", "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines"),
