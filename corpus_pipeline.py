@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitlane.llm.decontamination import remove_contaminated
 from pitlane.llm.jobs import read_model
 from pitlane.llm.line_templates import MIN_COPIES, drop_recurring_lines
-from pitlane.llm.quality import keep_good_documents
+from pitlane.llm.quality import MIN_WORDS, keep_good_documents
 from pitlane.llm.sentencepiece_fst import tokenized
 from pitlane.llm.simhash import keep_one_of_each_group
 from pitlane.session import fresh_folder
@@ -24,8 +24,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has, or that repeat a template found in many documents."""
-    left = drop_recurring_lines(docs, min_copies=MIN_COPIES, open_words=False)
+    """Drop lines that an earlier document has, or that repeat a template found in many documents.
+
+    A near copy loses most of its lines here. If what is left of a document
+    has too few words to pass the quality rules, it goes as well.
+    """
+    left = drop_recurring_lines(docs, min_copies=MIN_COPIES, open_words=False, min_words=MIN_WORDS)
     return left.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
