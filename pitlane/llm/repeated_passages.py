@@ -132,12 +132,14 @@ def _windows(docs: DataFrame, id_column: str, text: str, size: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
             found = candidate_windows(texts_of(part.column("text")), size, sent.value)
-            ids = part.column("id").take(pa.array(found.pop("text")))
-            narrow = {"word": pa.int32(), "n_words": pa.int32(), "start": pa.int32(), "end": pa.int32()}
-            yield pa.record_batch([ids, *[pa.array(v, narrow.get(k)) for k, v in found.items()]], ["id", *found])
+            # Two numbers in each of two columns: rows are moved twice, and narrow ones take half the space.
+            words = (found["word"] << 32) | (found["n_words"] << 1) | found["again"]
+            span = (found["start"] << 32) | found["end"]
+            columns = [part.column("id").take(pa.array(found["text"])), words, span, found["digest"]]
+            yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["id", "words", "span", "digest"])
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, word int, n_words int, start int, end int, digest bigint, again boolean")
+    return source.mapInArrow(run, f"id {kind}, words bigint, span bigint, digest bigint")
 
 
 def repeated_passages(
@@ -154,23 +156,20 @@ def repeated_passages(
     left alone; null and empty texts have no passages.
     """
     windows = _windows(docs.where(F.col(id_column).isNotNull()), id_column, text, min_words)
+    again = F.col("words").bitwiseAND(F.lit(1)) == 1
     # Partial sums keep digests that are found everywhere from meeting in one task.
-    earliest = (
-        windows.groupBy("digest")
-        .agg(F.min("id").alias("kept_in"), F.max("id").alias("last"), F.max("again").alias("twice"))
-        .where((F.col("last") > F.col("kept_in")) | F.col("twice"))
-        .drop("last", "twice")
-    )
-    surplus = windows.join(earliest, "digest").where((F.col("id") > F.col("kept_in")) | F.col("again"))
-    in_order = Window.partitionBy("id").orderBy("word")
-    last_word = F.col("word") + F.col("n_words")
-    covered = F.max(last_word).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.col("word") > F.coalesce(covered, F.lit(-1))
+    earliest = windows.groupBy("digest").agg(F.min("id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
+    surplus = windows.join(earliest, "digest").where((F.col("id") > F.col("kept_in")) | again).drop("digest")
+    low = lambda c: F.col(c).bitwiseAND(F.lit(0xFFFFFFFF))
+    word, n_words = F.shiftright("words", 32), F.shiftright(low("words"), 1)
+    in_order = Window.partitionBy("id").orderBy("words")
+    covered = F.max(word + n_words).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = word > F.coalesce(covered, F.lit(-1))
     runs = surplus.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
     passages = runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        (F.max(last_word) - F.min("word")).cast("bigint").alias("n_words"),
+        F.min(F.shiftright("span", 32)).cast("int").alias("start"),
+        F.max(low("span")).cast("int").alias("end"),
+        (F.max(word + n_words) - F.min(word)).alias("n_words"),
         F.min("kept_in").alias("kept_in"),
     )
     # Words with spaces between them always take as many characters.
