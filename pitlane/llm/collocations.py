@@ -31,6 +31,7 @@ MIN_COUNT = 10
 #: A phrase goes if a longer one has at least this percentage of its occurrences.
 ABSORBED_PERCENT = 50
 TOP_PHRASES = 2000
+RANK_SHARES = 64
 NO_LANGUAGE = "und"
 
 BLANK = np.isin(np.arange(256), [0x20, 0x09])
@@ -287,8 +288,12 @@ def collocations(
             F.least(cut(1, "n_a", "n_bc"), cut(2, "n_ab", "n_c")).alias("cut"),
         )
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # Each share of a language's phrases sends on its best ones, so no task has to rank them all.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES)).alias("share")
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    ranked = scored.select("*", share)
+    for keys in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 

@@ -23,7 +23,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_COPIES = 2
 #: A source's shuffled order is cut into so many stretches, which tasks add up side by side.
-STRETCHES = 1 << 14
+STRETCHES = 1 << 12
 SEED = 20
 
 
