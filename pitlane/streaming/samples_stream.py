@@ -8,14 +8,13 @@ joined to the stream by broadcast after a size check.
   samples of roster cars, partitioned by year and meeting. The file sink
   records committed files in its own log, so a restarted query neither
   loses nor repeats rows.
-* :func:`start_chunk_counts` and :func:`start_driver_profile` keep running
-  aggregates in the state store. Each micro-batch writes its updated rows
+* :func:`start_driver_profile` keeps running aggregates in the state store;
+  :func:`start_chunk_counts` keeps none, its readers add up the batches. Each micro-batch writes its updated rows
   under its own batch id (replacing that batch's folder if the batch is
   replayed after a failure), and the readers take the latest value per key.
 
-Late rows are accepted: no watermark drops them, so state grows with the
-keys it tracks (one entry per car and session for the profile, one per
-distinct instant for the chunk counts).
+Late rows are accepted: no watermark drops them, so the
+profile's state grows with its keys (one entry per car and session).
 """
 
 from __future__ import annotations
