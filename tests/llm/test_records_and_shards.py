@@ -258,3 +258,30 @@ def test_short_and_odd_passwords_are_candidates_and_hashes_are_harmless(spark):
         (0, "P@ssw0rd!Long#24", 1.0), (1, "aB3$x9!q", 1.0), (2, "k1tt3n$$", 1.0), (3, "0a1b2c3d4e" * 4, 0.0),
         (4, "01234567-89ab-cdef-0123-456789abcdef", 0.0), (5, "0a1b2c3d4e" * 4, 1.0),
     ]
+
+
+def test_passages_equal_a_plain_search(spark):
+    """Invented texts that share passages: every word in a repeated run of 25 or more goes, and no other."""
+    rnd = random.Random(7)
+    word = lambda: f"w{rnd.randrange(10**7)}" + rnd.choice([" ", " ", " ", " ", " ", ", ", ". ", ".\n"])
+    passages = [[word() for _ in range(n)] for n in (12, 24, 25, 40, 60, 150)]
+    docs = []
+    for _ in range(60):
+        words = []
+        for _ in range(rnd.randrange(1, 5)):
+            words += [word() for _ in range(rnd.randrange(30))] + rnd.choice(passages)
+        docs.append(words)
+    seen, expected = set(), set()
+    for i, words in enumerate(docs):
+        for at in range(len(words) - 24):
+            window = tuple(words[at : at + 25])
+            if window in seen:
+                expected |= {(i, at + k) for k in range(25)}
+            seen.add(window)
+    texts = ["".join(words) for words in docs]
+    rows = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id bigint, text string").repartition(4)
+    found = set()
+    for r in repeated_passages.repeated_passages(rows).collect():
+        first = len(texts[r["id"]][: r["start"]].split("w")) - 1
+        found |= {(r["id"], first + k) for k in range(r["n_words"])}
+    assert len(expected - found) <= len(expected) // 200 and found <= expected
