@@ -20,6 +20,8 @@ PLAN_MODULES = (
     "chunks",
     "samples",
     "analytics",
+    "laps",
+    "pace",
     "fetch_log",
     "store_checks",
     "profiling",
