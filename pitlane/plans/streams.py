@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans.sql_fragments import BOUNDS_CTE, RESOLVED_RACES_CTE, utc
 from pitlane.session import fresh_folder
-from pitlane.sources.tables import Tables
+from pitlane.sources.tables import Tables, table_path
 from pitlane.streaming import samples_stream as ss
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.read_sample_stream(spark, data_dir, name_pattern="car_samples.parquet")
+    # A pattern: streams take a plain path for a folder, and the table may also be one file.
+    return ss.read_sample_stream(spark, table_path(data_dir, "{car_samples}"))
 
 
 def stream_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:

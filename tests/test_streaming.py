@@ -73,3 +73,24 @@ def test_stream_jobs_match_sql(spark, sf_small):
         (streams.stream_samples_to_store, streams.STREAM_SAMPLES_TO_STORE_SQL),
     ]:
         assert spark_rows(job(spark, sf_small)) == duck_rows(con, sql)
+
+
+def write_tables_of_many_files(spark, folder):
+    """Made-up samples of one car, four in its session and one after it, in a table of several files."""
+    t = "2024-05-05T20:{}:00+00:00"
+    samples = [(7, 44, t.format(m), v, 1, 1, 0, 1, 0, 1) for m, v in [("00", 100), ("01", 200), ("01", None), ("12", 300), ("30", 9)]]
+    sessions = [(7, 1, "Race", t.format("00"), t.format("20"))]
+    tables = {
+        "car_samples": (samples, ss.SAMPLE_STREAM_SCHEMA),
+        "sessions": (sessions, "session_key bigint, meeting_key bigint, session_name string, date_start string, date_end string"),
+        "meetings": ([(1, 2024, "Made Up")], "meeting_key bigint, year bigint, meeting_name string"),
+        "drivers": ([(7, 44, "ABC")], "session_key bigint, driver_number bigint, name_acronym string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_samples_of_many_files_are_counted(spark, tmp_path):
+    write_tables_of_many_files(spark, tmp_path)
+    assert spark_rows(streams.stream_chunk_counts(spark, str(tmp_path))) == [(7, 44, 0, 3, 2), (7, 44, 1, 1, 1)]
+    assert streams.stream_samples_to_store(spark, str(tmp_path)).count() == 4
