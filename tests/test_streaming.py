@@ -94,3 +94,8 @@ def test_samples_of_many_files_are_counted(spark, tmp_path):
     write_tables_of_many_files(spark, tmp_path)
     assert spark_rows(streams.stream_chunk_counts(spark, str(tmp_path))) == [(7, 44, 0, 3, 2), (7, 44, 1, 1, 1)]
     assert streams.stream_samples_to_store(spark, str(tmp_path)).count() == 4
+
+
+def test_samples_of_many_files_are_profiled(spark, tmp_path):
+    write_tables_of_many_files(spark, tmp_path)
+    assert spark_rows(streams.stream_driver_profile(spark, str(tmp_path))) == [(7, 44, 4, 3, 200.0, 100, 300)]
