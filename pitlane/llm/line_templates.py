@@ -37,25 +37,30 @@ MIN_FIXED_WORDS = 4
 VARIABLE_FIELD = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 THIRDS = 3
 
+#: Endings of the hashes of a tree's leaf and of a line's wording.
+LEAF, WORDING = 0, 2
+
 
 def template_keys(line: Column, open_words: bool = True) -> Column:
-    """Hashes of the line itself (odd) and of the tree's leaves it reaches (even); none for a short line.
+    """Hashes of the line itself and of the tree's leaves it reaches; none for a short line.
 
-    A longer line reaches one leaf for each third of its later tokens, with
-    that third open: two lines meet if they differ only there. Without
-    ``open_words`` they may differ in variable fields only.
+    The two lowest bits tell them apart: the line's own hash is odd, a leaf's
+    ends in ``LEAF``. A longer line reaches one leaf for each third of its later
+    tokens, with that third open: two lines meet if they differ only there.
+    Without ``open_words`` a line with variable fields also has a hash of its
+    wording, all words around those fields, that ends in ``WORDING``.
     """
     tokens = F.filter(F.split(F.regexp_replace(line, VARIABLE_FIELD, "<*>"), r"\s+"), lambda t: t != "")
 
     copy = F.xxhash64(F.trim(line)).bitwiseOR(F.lit(1))
 
-    def leaves(t: Column, *fixed: Column) -> Column:
+    def leaves(t: Column, *fixed: Column, ending: int = LEAF) -> Column:
         """Hashes of the fixed tokens, where they are enough to tell a template."""
         words = lambda f: F.size(F.array_remove(f, "<*>"))
         enough = lambda f: (words(f) >= MIN_FIXED_WORDS) & (2 * words(f) > F.size(t))
         return F.array_compact(
             F.transform(
-                F.array(*fixed), lambda f, k: F.when(enough(f), F.shiftleft(F.xxhash64(F.size(t), k, f), 1))
+                F.array(*fixed), lambda f, k: F.when(enough(f), F.shiftleft(F.xxhash64(F.size(t), k, f), 2).bitwiseOR(F.lit(ending)))
             )
         )
 
@@ -63,11 +68,12 @@ def template_keys(line: Column, open_words: bool = True) -> Column:
         return F.filter(t, lambda _, i: (i < TREE_DEPTH) | (i % THIRDS != third))
 
     def parsed(t: Column) -> Column:
-        if not open_words:
-            return F.when(F.array_contains(t, "<*>"), leaves(t, t)).otherwise(F.array().cast("array<bigint>"))
-        return F.when(F.size(t) < MIN_OPEN_TOKENS, leaves(t, t)).otherwise(
+        reached = F.when(F.size(t) < MIN_OPEN_TOKENS, leaves(t, t)).otherwise(
             leaves(t, *[without_third(t, k) for k in range(THIRDS)])
         )
+        if open_words:
+            return reached
+        return F.when(F.array_contains(t, "<*>"), F.concat(leaves(t, t, ending=WORDING), reached)).otherwise(reached)
 
     # One array in, one array out: the tokens are made once per line.
     return F.flatten(
@@ -94,8 +100,9 @@ def recurring_lines(
 
     Lines end at line feeds and count from 0. A template recurs in
     ``min_documents`` documents, a line word for word in ``min_copies``
-    (``min_documents`` if not given). Without ``open_words`` only lines that
-    differ in nothing but numbers share a template, so all wordings stay. The first holder of a template
+    (``min_documents`` if not given). Without ``open_words`` a line of a recurring template
+    goes only if an earlier document has the same words around its variable fields,
+    so all wordings stay. The first holder of a template (or wording)
     is the document with the smallest id, then the smallest text hash; it
     keeps its lines. A null text has no lines (``dropped`` is null); rows equal
     in id and text are treated alike; rows without an id come first.
@@ -115,7 +122,8 @@ def recurring_lines(
 
     holder = F.struct("id", "text_hash")
     copies = min_documents if min_copies is None else min_copies
-    needed = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, copies).otherwise(min_documents)
+    ending = F.col("template").bitwiseAND(F.lit(3))
+    needed = F.when(ending.isin(LEAF, WORDING), F.when(ending == WORDING, MIN_COPIES).otherwise(min_documents)).otherwise(copies)
     templates = (
         parsed.select(F.explode(F.array_distinct(F.flatten("lines"))).alias("template"), holder.alias("holder"))
         .groupBy("template")
@@ -128,13 +136,21 @@ def recurring_lines(
     folder = fresh_folder(spark, "recurring_templates")
     templates.write.parquet(folder)
     templates = spark.read.schema(templates.schema).parquet(folder)
-    repeated = (
+    found = (
         parsed.select("id", "text_hash", F.posexplode("lines").alias("line", "templates"))
         .select("id", "text_hash", "line", F.explode("templates").alias("template"))
         .join(templates, "template")
-        .where(~holder.eqNullSafe(F.col("first")))
-        .groupBy(F.col("id").alias("own_id"), F.col("text_hash").alias("own_hash"))
-        .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
+        .withColumn("later", ~holder.eqNullSafe(F.col("first")))
+    )
+    lines = lambda condition: F.collect_set(F.when(condition, F.col("line")))
+    if open_words:
+        found, gone = found.where("later"), F.collect_set("line")
+    else:
+        # Lines of recurring templates whose wording an earlier document has, and plain copies.
+        renumbered = F.array_intersect(lines(ending == LEAF), lines((ending == WORDING) & F.col("later")))
+        gone = F.array_union(lines(~ending.isin(LEAF, WORDING) & F.col("later")), renumbered)
+    repeated = found.groupBy(F.col("id").alias("own_id"), F.col("text_hash").alias("own_hash")).agg(
+        F.sort_array(gone).alias("dropped")
     )
     same = packed["id"].eqNullSafe(repeated["own_id"]) & (packed["text_hash"] == repeated["own_hash"])
     none = F.when(F.col(f"row.`{text}`").isNotNull(), F.array().cast("array<int>"))

@@ -76,3 +76,13 @@ def test_near_copies_leave_no_scraps(spark):
     assert sorted(map(tuple, left.collect())) == [rows[0], rows[2]]
     kept = drop_recurring_lines(docs, min_copies=2, open_words=False)
     assert {r["doc_id"]: r["text"] for r in kept.collect()}[2] == copy[4]
+
+
+def test_templates_with_open_words_lose_only_known_wordings(spark, tmp_path):
+    """An invented footer of twelve documents by eleven people: one of them wrote two, which differ in the number."""
+    names = ["Abel", *[c * 4 for c in "bcdefghijk"], "Abel"]
+    rows = [(i, f"page {i} of the yearly report by {name} and partners") for i, name in enumerate(names)]
+    rows += [(20 + i, f"only {i} letters came to the old house") for i in range(2)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = recurring_template_lines(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["dropped_lines"] for r in found} == {i: [0] if i == 11 else [] for i, _ in rows}
