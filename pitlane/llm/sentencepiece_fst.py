@@ -13,8 +13,9 @@ equals the result of running all merges.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,21 @@ NEVER = float("-inf")
 REMEMBERED = 400_000
 
 
+class Paths(dict):
+    """Piece ids by part of a text, searched for when they are first asked for."""
+
+    def __init__(self, search: Callable[[str], list[int]]) -> None:
+        self.search = search
+
+    def __missing__(self, part: str) -> list[int]:
+        path = self.search(part)
+        if len(part) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = path
+        return path
+
+
 class PieceTransducer:
     """The transducer of one byte-pair model with byte fallback and no character map."""
 
@@ -56,10 +72,15 @@ class PieceTransducer:
             else b""
             for i, p in enumerate(spec.pieces)
         ]
-        # States of the piece transducer: every beginning of a piece, true where a piece ends.
-        self.states = {p[:k]: False for p in self.ids for k in range(1, len(p))} | dict.fromkeys(self.ids, True)
+        # States of the piece transducer: the next one by character, and under "" the piece that ends there.
+        self.start: dict = {}
+        for piece in self.ids:
+            state = self.start
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
         self.parts = re.compile(self._parts())
-        self.paths: dict[str, list[int]] = {}
+        self.paths = Paths(self.shortest_path)
         self.histories: dict[str, list[tuple[float, str, str]]] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
 
@@ -132,13 +153,12 @@ class PieceTransducer:
 
     def _arcs(self, part: str, at: int) -> list[str]:
         """What the piece transducer can read next, longest last; one character always can."""
-        states, end = self.states, at + 1
-        arcs = [part[at:end]]
-        if arcs[0] in states:
-            while (ends_piece := states.get(piece := part[at : end + 1])) is not None and end < len(part):
-                if ends_piece:
-                    arcs.append(piece)
-                end += 1
+        end, first, length = at + 1, part[at], len(part)
+        arcs, state = [first], self.start.get(first)
+        while state is not None and end < length and (state := state.get(part[end])) is not None:
+            if "" in state:
+                arcs.append(state[""])
+            end += 1
         return arcs
 
     def shortest_path(self, part: str) -> list[int]:
@@ -148,41 +168,35 @@ class PieceTransducer:
         which every way on has infinite weight is never entered again, so the
         search takes time in proportion to the length of the text.
         """
-        follows, known = self._may_follow, self.neighbours
-        path, ends, choices, dead = [""], [0], [self._arcs(part, 0)], set()
-        while (at := ends[-1]) < len(part):
-            last, arcs = path[-1], choices[-1]
+        follows, known, length = self._may_follow, self.neighbours, len(part)
+        at, last, arcs, before, dead = 0, "", None, [], set()
+        while at < length:
+            if arcs is None:
+                arcs = self._arcs(part, at)
             while arcs:
                 piece = arcs.pop()
                 allowed = known.get((last, piece))
                 if allowed is None:
                     allowed = follows(last, piece)
-                end = at + len(piece)
-                if allowed and (not dead or (end, piece) not in dead):
-                    path.append(piece), ends.append(end), choices.append(self._arcs(part, end))
+                if allowed and (not dead or (at + len(piece), piece) not in dead):
+                    before.append((at, last, arcs))
+                    at, last, arcs = at + len(piece), piece, None
                     break
             else:
                 dead.add((at, last))
-                path.pop(), ends.pop(), choices.pop()
+                at, last, arcs = before.pop()
         out: list[int] = []
-        for piece in path[1:]:  # a character that is no piece is written as its bytes
+        for piece in [*[step[1] for step in before[1:]], last]:  # a character that is no piece is written as its bytes
             own = self.ids.get(piece)
-            out += (own,) if own is not None else [self.byte_ids[b] for b in piece.encode()]
+            if own is not None:
+                out.append(own)
+            else:
+                out += [self.byte_ids[b] for b in piece.encode()]
         return out
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        paths = self.paths
-        for part in self.parts.findall(self.prefix + text.replace(" ", MARK)) if text else ():
-            path = paths.get(part)
-            if path is None:
-                path = self.shortest_path(part)
-                if len(part) <= 64:
-                    if len(paths) >= REMEMBERED:
-                        paths.clear()
-                    paths[part] = path
-            out += path
-        return out
+        parts = self.parts.findall(self.prefix + text.replace(" ", MARK)) if text else ()
+        return list(chain.from_iterable(map(self.paths.__getitem__, parts)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids spell; bytes that aren't UTF-8 become replacement characters."""
