@@ -8,13 +8,13 @@ joined to the stream by broadcast after a size check.
   samples of roster cars, partitioned by year and meeting. The file sink
   records committed files in its own log, so a restarted query neither
   loses nor repeats rows.
-* :func:`start_driver_profile` keeps running aggregates in the state store;
-  :func:`start_chunk_counts` keeps none, its readers add up the batches. Each micro-batch writes its updated rows
-  under its own batch id (replacing that batch's folder if the batch is
-  replayed after a failure), and the readers take the latest value per key.
+* :func:`start_driver_profile` and :func:`start_chunk_counts` keep running
+  aggregates. Each micro-batch writes the aggregates of its own rows under
+  its batch id (replacing that batch's folder if the batch is replayed after
+  a failure), and the readers combine the batches. So the executors hold no
+  state store, which would keep threads for every shuffle partition.
 
-Late rows are accepted: no watermark drops them, so the
-profile's state grows with its keys (one entry per car and session).
+Late rows are accepted: no watermark drops them.
 """
 
 from __future__ import annotations
@@ -109,41 +109,38 @@ def read_chunk_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def start_driver_profile(
     stream: DataFrame, sessions: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the running speed profile per session and car (in-session rows, repeats counted)."""
-    prof = (
-        _chunked(stream, sessions, CHUNK_MINUTES)
-        .groupBy("session_key", "driver_number")
-        .agg(
+    """Start the running speed profile per session and car (in-session rows, repeats counted).
+
+    The stream keeps no state: each batch writes the profile of its own rows,
+    and reading combines them.
+    """
+    write = _upsert_by_batch(out_path)
+
+    def profile_batch(batch: DataFrame, batch_id: int) -> None:
+        prof = batch.groupBy("session_key", "driver_number").agg(
             F.count("*").alias("n_samples"),
             F.count("speed").alias("speed_count"),
-            F.sum("speed").alias("speed_sum"),
+            # As a double, like avg: damaged records may hold speeds whose sum no bigint can take.
+            F.sum(F.col("speed").cast("double")).alias("speed_sum"),
             F.min("speed").alias("speed_min"),
             F.max("speed").alias("speed_max"),
         )
-    )
-    w = prof.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _upsert_by_batch(out_path)
-    )
+        write(prof, batch_id)
+
+    rows = _chunked(stream, sessions, CHUNK_MINUTES).select("session_key", "driver_number", "speed")
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(profile_batch)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def read_driver_profile(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current profile per session and car: the values of the latest batch that updated it.
-
-    A grouped ``max_by`` on the batch id, so a key updated by many batches
-    is reduced map-side instead of gathered in one window partition.
-    """
+    """Current profile per session and car, over the rows of all batches."""
     u = spark.read.parquet(out_path)
-    vals = F.struct("n_samples", "speed_count", "speed_sum", "speed_min", "speed_max")
-    latest = u.groupBy("session_key", "driver_number").agg(F.max_by(vals, "batch_id").alias("v"))
-    return latest.select(
-        "session_key",
-        "driver_number",
-        F.col("v.n_samples").alias("n_samples"),
-        F.col("v.speed_count").alias("speed_count"),
-        F.try_divide(F.col("v.speed_sum").cast("double"), F.col("v.speed_count")).alias("speed_mean"),
-        F.col("v.speed_min").alias("speed_min"),
-        F.col("v.speed_max").alias("speed_max"),
+    return u.groupBy("session_key", "driver_number").agg(
+        F.sum("n_samples").alias("n_samples"),
+        F.sum("speed_count").alias("speed_count"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("speed_mean"),
+        F.min("speed_min").alias("speed_min"),
+        F.max("speed_max").alias("speed_max"),
     )
 
 

@@ -99,3 +99,20 @@ def test_samples_of_many_files_are_counted(spark, tmp_path):
 def test_samples_of_many_files_are_profiled(spark, tmp_path):
     write_tables_of_many_files(spark, tmp_path)
     assert spark_rows(streams.stream_driver_profile(spark, str(tmp_path))) == [(7, 44, 4, 3, 200.0, 100, 300)]
+
+
+def test_profile_holds_no_state_on_executors(spark, tmp_path):
+    write_tables_of_many_files(spark, tmp_path)
+    samples = ss.read_sample_stream(spark, f"{tmp_path}/car_samples.parquet", max_files_per_trigger=1)
+    q = ss.start_driver_profile(samples, Tables(spark, str(tmp_path)).sessions, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    q.awaitTermination()
+    assert [p["stateOperators"] for p in q.recentProgress if p["stateOperators"]] == []
+    assert spark_rows(ss.read_driver_profile(spark, f"{tmp_path}/out")) == [(7, 44, 4, 3, 200.0, 100, 300)]
+
+
+def test_profile_takes_speeds_whose_sum_exceeds_a_bigint(spark, tmp_path):
+    write_tables_of_many_files(spark, tmp_path)
+    # Deliberately damaged speeds, made up for this test.
+    damaged = [(7, 44, "2024-05-05T20:02:00+00:00", 2**62, 1, 1, 0, 1, 0, 1)] * 3
+    spark.createDataFrame(damaged, ss.SAMPLE_STREAM_SCHEMA).write.mode("append").parquet(f"{tmp_path}/car_samples.parquet")
+    assert spark_rows(streams.stream_driver_profile(spark, str(tmp_path))) == [(7, 44, 7, 6, 2.0**61, 100, 2**62)]
